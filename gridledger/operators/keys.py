@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.session import shuffle_partitions
+from gridledger.session import materialize, shuffle_partitions
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record index in the low 33 bits
 
@@ -33,18 +33,17 @@ def ids_for_large(df: DataFrame, order: list[Column], id_col: str, partitions: i
     """1..n by ``order`` for tables that grow with the data.
 
     Range-partition on the sort key, number rows inside each partition, and add
-    the row counts of all earlier partitions.  The tagged rows are checkpointed
+    the row counts of all earlier partitions.  The tagged rows are written once
     so the sampled range bounds and the counts describe the same partitions.
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "ids")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

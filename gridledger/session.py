@@ -34,3 +34,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df, name: str):
+    """Write df as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but in one job and in a
+    columnar form that later scans can prune.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
