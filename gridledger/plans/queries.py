@@ -7,12 +7,10 @@ These are the entry points a user runs directly; the batch jobs in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridledger import vocab
-from gridledger.operators import cleaning, geocode, linkage, warehouse
+from gridledger.operators import analytics, cleaning, geocode, linkage, quality, warehouse
 from gridledger.plans.data import FacilityData
-from gridledger.sources import report_files
+from gridledger.sources import report_files, web
 
 
 def _data(spark: SparkSession, path: str) -> FacilityData:
@@ -223,3 +221,70 @@ def dashboard_preview(spark: SparkSession, path: str) -> DataFrame:
 
 def top_emitters(spark: SparkSession, path: str) -> DataFrame:
     return warehouse.top_emitters(_data(spark, path).emissions_map)
+
+
+# -- quality reports -------------------------------------------------------
+def duplicate_line_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.duplicate_line_report(_data(spark, path).table("report_cells"))
+
+
+def late_resubmission_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.late_resubmission_report(_data(spark, path).table("report_cells"))
+
+
+def numeric_parse_audit(spark: SparkSession, path: str) -> DataFrame:
+    return quality.numeric_parse_audit(_data(spark, path).table("report_cells"))
+
+
+def report_file_validation(spark: SparkSession, path: str) -> DataFrame:
+    return quality.report_file_validation(_data(spark, path).table("report_cells"))
+
+
+def indicator_year_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return quality.indicator_year_gaps(_data(spark, path).indicators)
+
+
+def facility_name_variants(spark: SparkSession, path: str) -> DataFrame:
+    return quality.facility_name_variants(_data(spark, path).reports)
+
+
+def state_intensity_rank(spark: SparkSession, path: str) -> DataFrame:
+    return quality.state_intensity_rank(_data(spark, path).rollup)
+
+
+# -- breakdowns ------------------------------------------------------------
+def entity_period_emissions(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.entity_period_emissions(_data(spark, path).reports)
+
+
+def fuel_family_state_year(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.fuel_family_state_year(_data(spark, path).reports)
+
+
+def renewable_share_state_year(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.renewable_share_state_year(_data(spark, path).reports)
+
+
+def facility_year_over_year(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.facility_year_over_year(_data(spark, path).reports)
+
+
+def approx_distinct_facilities(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_distinct_facilities(_data(spark, path).reports)
+
+
+def approx_intensity_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_intensity_quantiles(_data(spark, path).reports)
+
+
+# -- crawled pages ---------------------------------------------------------
+def period_link_extract(spark: SparkSession, path: str) -> DataFrame:
+    return web.period_links(_data(spark, path).table("web_pages"))
+
+
+def document_link_select(spark: SparkSession, path: str) -> DataFrame:
+    return web.document_links(_data(spark, path).table("web_pages"))
+
+
+def source_manifest(spark: SparkSession, path: str) -> DataFrame:
+    return web.source_manifest(_data(spark, path).table("web_pages"))
