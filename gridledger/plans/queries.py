@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import analytics, cleaning, geocode, linkage, quality, warehouse
+from gridledger.plans import jobs
 from gridledger.plans.data import FacilityData
 from gridledger.sources import report_files, web
 
@@ -288,3 +289,14 @@ def document_link_select(spark: SparkSession, path: str) -> DataFrame:
 
 def source_manifest(spark: SparkSession, path: str) -> DataFrame:
     return web.source_manifest(_data(spark, path).table("web_pages"))
+
+
+# -- jobs ------------------------------------------------------------------
+def clean_and_integrate(spark: SparkSession, path: str) -> DataFrame:
+    """Run the main job into the session's warehouse folder; returns output row counts."""
+    return jobs.clean_and_integrate(spark, path, jobs.Outputs.for_session(spark))
+
+
+def build_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    """Run the three jobs into the session's warehouse folder; returns warehouse row counts."""
+    return jobs.run_all(spark, path, jobs.Outputs.for_session(spark))
