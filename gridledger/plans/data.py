@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import vocab
 from gridledger.operators import cleaning, geocode, linkage, panel, warehouse
-from gridledger.session import materialize
+from gridledger.session import has_checkpoint_dir, materialize
 
 RAW_TABLES = ("report_cells", "station_register", "indicator_files", "geocode_responses", "web_pages")
 
@@ -32,8 +32,8 @@ def read_tables(spark: SparkSession, path: str, names=RAW_TABLES) -> dict[str, D
 class FacilityData:
     """Raw tables plus every curated table derived from them.
 
-    With ``materialize`` (the default) the cleaned reports and the consolidated
-    table are checkpointed to the shared checkpoint folder on first use: they
+    With ``materialize`` (the default) and a shared checkpoint folder configured,
+    the cleaned reports and the consolidated table are written there on first use: they
     feed almost every other table, and re-deriving them per consumer would
     repeat the header detection, de-duplication and matching shuffles.
     """
@@ -48,7 +48,9 @@ class FacilityData:
         self.materialize = materialize
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, name) if self.materialize else df
+        if self.materialize and has_checkpoint_dir(self.spark):
+            return materialize(df, name)
+        return df
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, **kw) -> "FacilityData":

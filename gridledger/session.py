@@ -27,6 +27,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint location."""
     return f"{checkpoint_dir(spark)}/gridledger-{name}-{uuid.uuid4().hex}"
