@@ -50,7 +50,7 @@ def period_from_file_name(file_col: Column, strict: bool = False) -> dict[str, C
     start = F.when(start_txt != "", start_txt.cast("int"))
     label = F.when(start_txt != "", F.concat(start_txt, F.lit("-"), end_txt))
     if strict:
-        label = F.when(end_txt.cast("int") == (start + 1) % 100, label)
+        label = F.when(end_txt.try_cast("int") == (start + 1) % 100, label)
         start = F.when(label.isNotNull(), start)
     end = start + 1
     return {
