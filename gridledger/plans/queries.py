@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.operators import analytics, cleaning, geocode, linkage, quality, warehouse
+from gridledger.operators import analytics, cleaning, components, geocode, linkage, quality, spatial, warehouse
 from gridledger.plans import jobs
 from gridledger.plans.data import FacilityData
 from gridledger.sources import report_files, web
@@ -300,3 +300,12 @@ def clean_and_integrate(spark: SparkSession, path: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, path: str) -> DataFrame:
     """Run the three jobs into the session's warehouse folder; returns warehouse row counts."""
     return jobs.run_all(spark, path, jobs.Outputs.for_session(spark))
+
+
+# -- identity and proximity ------------------------------------------------
+def facility_identity_components(spark: SparkSession, path: str) -> DataFrame:
+    return components.facility_identity_components(_data(spark, path).consolidated)
+
+
+def nearby_facility_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return spatial.nearby_facility_pairs(_data(spark, path).fact_location)
