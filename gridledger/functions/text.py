@@ -50,13 +50,26 @@ def _name_prefix(c: Column) -> Column:
     return F.regexp_replace(t, f"(?<!{WORD})mt(?!{WORD})\\.?", "mount")
 
 
+def name_prefix(c: Column) -> Column:
+    """The shared first step of the name keys (see ``name_key_from_prefix``)."""
+    return _name_prefix(c)
+
+
 def name_key(c: Column) -> Column:
     """Strict match key: each run outside [a-z0-9] becomes one space, trimmed."""
-    return F.trim(F.regexp_replace(_name_prefix(c), "[^a-z0-9]+", " "))
+    return name_key_from_prefix(_name_prefix(c))
+
+
+def name_key_from_prefix(prefix: Column) -> Column:
+    return F.trim(F.regexp_replace(prefix, "[^a-z0-9]+", " "))
 
 
 def _canonical_tokens(c: Column) -> Column:
-    t = _name_prefix(c)
+    return canonical_tokens_from_prefix(_name_prefix(c))
+
+
+def canonical_tokens_from_prefix(t: Column) -> Column:
+    """Canonical name tokens of a name prefix; computed once and shared by the canonical and core keys."""
     # Cut a trailing " - <fuel>..." suffix (no word boundary after the fuel word).
     t = F.regexp_replace(t, f"{WS}+-{WS}+{_alternation(vocab.SUFFIX_FUEL_WORDS)}[^\\n]*$", "")
     # Cut a final " - <state code>".
@@ -70,13 +83,21 @@ def _canonical_tokens(c: Column) -> Column:
 
 def name_canonical(c: Column) -> Column:
     """Key without fuel or state suffixes, legal words and state-code tokens."""
-    return F.array_join(_canonical_tokens(c), " ")
+    return canonical_from_tokens(_canonical_tokens(c))
 
 
 def name_core(c: Column) -> Column:
     """Canonical key without legal and generic facility words; may be empty."""
+    return core_from_tokens(_canonical_tokens(c))
+
+
+def canonical_from_tokens(tokens: Column) -> Column:
+    return F.array_join(tokens, " ")
+
+
+def core_from_tokens(tokens: Column) -> Column:
     drop = list(vocab.LEGAL_NAME_TOKENS) + list(vocab.GENERIC_FACILITY_TOKENS)
-    return F.array_join(F.filter(_canonical_tokens(c), lambda x: ~x.isin(*drop)), " ")
+    return F.array_join(F.filter(tokens, lambda x: ~x.isin(*drop)), " ")
 
 
 def fuel_family(c: Column, rules=vocab.FUEL_FAMILY_RULES) -> Column:

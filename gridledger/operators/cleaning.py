@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridledger import vocab
 from gridledger.functions.text import (
-    fuel_family, name_canonical, name_core, name_key, null_if_missing, state_code, strip_ws,
+    canonical_from_tokens, canonical_tokens_from_prefix, core_from_tokens, fuel_family, name_canonical, name_core,
+    name_key, name_key_from_prefix, name_prefix, null_if_missing, state_code, strip_ws,
 )
 from gridledger.functions.values import parse_dayfirst_date, parse_number, period_from_file_name
 from gridledger.operators.keys import ids_by_blocks
@@ -50,15 +51,18 @@ def _clean_report_columns(rows: DataFrame) -> DataFrame:
             cols.append(parse_number(F.col(f"raw_{c}")).alias(c))
         else:
             cols.append(text[c].alias(c))
-    name = text["facility_name"]
-    cols += [
-        name_key(name).alias("facility_name_key"),
-        name_canonical(name).alias("facility_name_canonical"),
-        name_core(name).alias("facility_name_core"),
-        F.lower(strip_ws(text["reporting_entity"])).alias("reporting_entity_key"),
-        fuel_family(text["primary_fuel"]).alias("primary_fuel_family"),
-    ]
-    return rows.select(*cols)
+    # The name prefix and canonical tokens are computed once, in their own projection,
+    # so the three name keys do not each repeat the regular expressions.
+    staged = rows.select(*cols, name_prefix(text["facility_name"]).alias("_prefix"),
+                         F.lower(strip_ws(text["reporting_entity"])).alias("reporting_entity_key"),
+                         fuel_family(text["primary_fuel"]).alias("primary_fuel_family"))
+    staged = staged.withColumn("_tokens", canonical_tokens_from_prefix(F.col("_prefix")))
+    return staged.select(
+        *[c for c in staged.columns if c not in ("_prefix", "_tokens", "reporting_entity_key", "primary_fuel_family")],
+        name_key_from_prefix(F.col("_prefix")).alias("facility_name_key"),
+        canonical_from_tokens(F.col("_tokens")).alias("facility_name_canonical"),
+        core_from_tokens(F.col("_tokens")).alias("facility_name_core"),
+        "reporting_entity_key", "primary_fuel_family")
 
 
 def clean_facility_reports(report_cells: DataFrame, with_row_id: bool = True) -> DataFrame:
