@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridledger.plans import jobs
+from gridledger.sources import staging
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +60,21 @@ def test_rerun_replaces_tables(spark, tables, outputs):
 def test_warehouse_needs_curated_inputs(spark, tmp_path):
     with pytest.raises(jobs.MissingInputs):
         jobs.build_warehouse(spark, jobs.Outputs(root=str(tmp_path), curated_db="t_absent"), verbose=False)
+
+
+def test_staging_views_read_exports_back(spark, outputs):
+    out, _ = outputs
+    names = list(jobs.CURATED_EXPORT_ORDER)
+    schemas = {n: spark.table(f"{out.curated_db}.{n}").schema for n in names}
+    views = staging.staging_views(spark, f"{out.exports}/{out.curated_db}", schemas)
+    assert views == [f"stg_{n}" for n in names]
+    for n in names:
+        table = spark.table(f"{out.curated_db}.{n}")
+        assert spark.table(f"stg_{n}").exceptAll(table).count() == 0, n
+        assert table.exceptAll(spark.table(f"stg_{n}")).count() == 0, n
+
+
+def test_staging_views_report_every_missing_export(spark, tmp_path):
+    with pytest.raises(staging.MissingExports, match="a, b"):
+        schema = StructType([StructField("x", StringType())])
+        staging.staging_views(spark, str(tmp_path), {"a": schema, "b": schema})
