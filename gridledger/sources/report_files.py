@@ -28,6 +28,24 @@ def is_workbook(file_col="source_file"):
     return F.lower(F.col(file_col)).endswith(".xlsx")
 
 
+def lowest_lines(lines: DataFrame, depth: int, block_size: int = 1 << 16) -> DataFrame:
+    """(source_file, row_no) of each file's ``depth`` lowest distinct line numbers.
+
+    Line numbers are cut into blocks; a window over the per-block counts (one
+    row per block) finds the blocks that hold the lowest lines, and ranking runs
+    inside those blocks only, so a very long file never sorts in one task.
+    """
+    ids = lines.select("source_file", "row_no").distinct().withColumn(
+        "_blk", F.floor(F.col("row_no") / F.lit(block_size)).cast("long"))
+    counts = ids.groupBy("source_file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("source_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).filter(
+        F.col("_before") < depth).drop("_n")
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy("source_file", "_blk").orderBy("row_no"))
+    top = ids.join(blocks, ["source_file", "_blk"]).withColumn("_r", rank)
+    return top.filter(F.col("_r") <= depth).select("source_file", "row_no")
+
+
 def header_rows(lines: DataFrame, scan_depth: int = HEADER_SCAN_DEPTH) -> DataFrame:
     """One row per file: header_row_no and header_cells.
 
@@ -37,8 +55,7 @@ def header_rows(lines: DataFrame, scan_depth: int = HEADER_SCAN_DEPTH) -> DataFr
     """
     csv_heads = lines.filter(~is_workbook() & (F.col("row_no") == 0)).select(
         "source_file", F.col("row_no").alias("header_row_no"))
-    rank = F.dense_rank().over(Window.partitionBy("source_file").orderBy("row_no"))
-    top = lines.filter(is_workbook()).withColumn("_r", rank).filter(F.col("_r") <= scan_depth)
+    top = lines.join(lowest_lines(lines.filter(is_workbook()), scan_depth), ["source_file", "row_no"], "left_semi")
     names = F.transform("cells", normalize_header)
     qualifies = F.array_contains(names, "facility_name") & (
         F.array_contains(names, "reporting_entity") | F.array_contains(names, "state"))

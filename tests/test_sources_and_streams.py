@@ -82,3 +82,12 @@ def test_geocode_cache_keeps_newest_hit(spark, tmp_path):
     geocode_cache.apply_batch(table, spark.createDataFrame(old, schema))
     rows = geocode_cache.read_cache(spark, table).collect()
     assert [(r["query"], r["hit"], r["latitude"], r["longitude"]) for r in rows] == [("q1", True, -33.1, 151.2)]
+
+
+def test_lowest_lines_across_blocks(spark):
+    from gridledger.sources.report_files import lowest_lines
+
+    rows = [("a", n) for n in (5, 0, 3, 3, 100, 7, 1)] + [("b", n) for n in (40, 41)]
+    df = spark.createDataFrame(rows, "source_file string, row_no long")
+    got = sorted(tuple(r) for r in lowest_lines(df, 3, block_size=2).collect())
+    assert got == [("a", 0), ("a", 1), ("a", 3), ("b", 40), ("b", 41)]
