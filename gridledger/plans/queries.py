@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.operators import analytics, cleaning, components, geocode, linkage, quality, spatial, warehouse
+from gridledger.operators import (
+    analytics, cleaning, components, geocode, linkage, quality, spatial, suggestions, warehouse,
+)
 from gridledger.plans import jobs
 from gridledger.plans.data import FacilityData
 from gridledger.sources import report_files, web
@@ -309,3 +311,9 @@ def facility_identity_components(spark: SparkSession, path: str) -> DataFrame:
 
 def nearby_facility_pairs(spark: SparkSession, path: str) -> DataFrame:
     return spatial.nearby_facility_pairs(_data(spark, path).fact_location)
+
+
+def station_match_scorer(spark: SparkSession, path: str) -> DataFrame:
+    """Ranked, scored station suggestions for facilities without a confirmed match."""
+    d = _data(spark, path)
+    return suggestions.station_suggestions(d.consolidated, d.stations)
