@@ -289,14 +289,23 @@ _REPORT_COLS = ("nger_row_id, source_file, " + _PERIOD + ", " + ", ".join(vocab.
                 + ", facility_name_key, facility_name_canonical, facility_name_core, reporting_entity_key, "
                   "primary_fuel_family")
 
+# One statement per query, each named for the table it computes.
+CLEAN_FACILITY_REPORTS_SQL = f"WITH {REPORT_CTES} SELECT {_REPORT_COLS} FROM reports"
+CLEAN_STATION_REGISTER_SQL = f"WITH {STATION_CTE} SELECT * FROM stations"
+CLEAN_INDICATORS_SQL = f"WITH {INDICATOR_CTES} SELECT * EXCLUDE (row_no) FROM ind_long"
+INDICATOR_STATE_YEAR_WIDE_SQL = f"WITH {INDICATOR_CTES} SELECT * FROM wide"
+STATE_YEAR_ROLLUP_SQL = f"WITH {REPORT_CTES}, {STATION_CTE}, {INDICATOR_CTES}, {PANEL_CTES} SELECT * FROM rollup"
+CUMULATIVE_CAPACITY_SQL = f"WITH {REPORT_CTES}, {STATION_CTE}, {INDICATOR_CTES}, {PANEL_CTES} SELECT * FROM capacity"
+INTEGRATED_STATE_YEAR_SQL = f"WITH {REPORT_CTES}, {STATION_CTE}, {INDICATOR_CTES}, {PANEL_CTES} SELECT * FROM integrated"
+GEOCODE_RESPONSE_DECODE_SQL = f"WITH {GEO_CTES} SELECT * FROM decoded"
+
 QUERIES: dict[str, str] = {
-    "clean_facility_reports": f"WITH {REPORT_CTES} SELECT {_REPORT_COLS} FROM reports",
-    "clean_station_register": f"WITH {STATION_CTE} SELECT * FROM stations",
-    "clean_indicators": f"WITH {INDICATOR_CTES} SELECT * EXCLUDE (row_no) FROM ind_long",
-    "indicator_state_year_wide": f"WITH {INDICATOR_CTES} SELECT * FROM wide",
-    "state_year_rollup": f"WITH {REPORT_CTES}, {STATION_CTE}, {INDICATOR_CTES}, {PANEL_CTES} SELECT * FROM rollup",
-    "cumulative_capacity": f"WITH {REPORT_CTES}, {STATION_CTE}, {INDICATOR_CTES}, {PANEL_CTES} SELECT * FROM capacity",
-    "integrated_state_year":
-        f"WITH {REPORT_CTES}, {STATION_CTE}, {INDICATOR_CTES}, {PANEL_CTES} SELECT * FROM integrated",
-    "geocode_response_decode": f"WITH {GEO_CTES} SELECT * FROM decoded",
+    "clean_facility_reports": CLEAN_FACILITY_REPORTS_SQL,
+    "clean_station_register": CLEAN_STATION_REGISTER_SQL,
+    "clean_indicators": CLEAN_INDICATORS_SQL,
+    "indicator_state_year_wide": INDICATOR_STATE_YEAR_WIDE_SQL,
+    "state_year_rollup": STATE_YEAR_ROLLUP_SQL,
+    "cumulative_capacity": CUMULATIVE_CAPACITY_SQL,
+    "integrated_state_year": INTEGRATED_STATE_YEAR_SQL,
+    "geocode_response_decode": GEOCODE_RESPONSE_DECODE_SQL,
 }
