@@ -1,13 +1,11 @@
-"""Connected components of facility keys that denote one physical facility.
-
-Facility nodes are linked through shared "hubs": a canonical name within a
-state, or a matched power station.  Components are found by min-label
-propagation on the node-hub membership table: each round every hub takes the
-least label of its nodes and every node the least label of its hubs, both as
-partial (map-side combined) aggregations, so a hub shared by a third of all
-nodes never has to fit in one task.  Each round's labels are written to the
-shared checkpoint folder, cutting the lineage; the loop stops when no label
-changes, after at most the component diameter rounds.
+"""Connected components, and the components of facility keys that denote one physical facility.
+
+Components are found by alternating two star steps on the links (large star,
+then small star): each hangs a node's neighbours under the least node it knows,
+so chains shorten geometrically instead of by one link a round.  Both steps are
+a partial aggregation and an equality join, so a node with a third of all links
+never has to fit in one task.  Each round's links are written to the shared
+checkpoint folder and the round before is removed.
 """
 
 from __future__ import annotations
@@ -15,33 +13,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.session import has_checkpoint_dir, materialize
+from gridledger.session import Scratch
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over (high, low) links."""
+    both = links.union(links.select("low", "high")).toDF("node", "other")
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    large = both.where("other > node").join(least, "node").select(
+        F.col("other").alias("high"), F.least("node", "least").alias("low"))
+    least = large.groupBy("high").agg(F.min("low").alias("least"))
+    lower = large.join(least, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return lower.union(least).distinct()
+
 
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(high, low))")).first())
 
-def _keep(df: DataFrame, name: str) -> DataFrame:
-    return materialize(df, name) if has_checkpoint_dir(df.sparkSession) else df
+
+def linked_labels(links: DataFrame) -> DataFrame:
+    """(node, label) for every node in ``links``, a table of node pairs; label is the component's least node.
+
+    Pairs with a null or with twice the same node link nothing and are left out.
+    """
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    pairs = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    held = Scratch(pairs, "component-links")
+    before, now = None, _state(held.rows)
+    while now != before:
+        after = Scratch(_stars(held.rows), "component-links")
+        held.drop()
+        held, before, now = after, now, _state(after.rows)
+    found = held.rows.select(F.col("high").alias("node"), F.col("low").alias("label"))
+    return found.union(found.select("label", "label").distinct())
 
 
-def component_labels(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def component_labels(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """(node, label): label is the least node of the node's component.
 
     ``nodes`` has a comparable ``node`` column; ``memberships`` has (node, hub)
     rows linking nodes that share a hub.  Nodes without hubs are their own
     component.
     """
-    m = _keep(memberships.select("node", "hub").distinct(), "component-edges")
-    labels = _keep(nodes.select("node").distinct().withColumn("label", F.col("node")), "component-labels")
-    for _ in range(max_rounds):
-        hub_min = m.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        node_min = m.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("via_hub"))
-        step = labels.join(node_min, "node", "left").select(
-            "node", "label", F.least(F.col("label"), F.coalesce(F.col("via_hub"), F.col("label"))).alias("next"))
-        step = _keep(step, "component-step")
-        changed = step.filter(F.col("next") != F.col("label")).limit(1).count()
-        labels = step.select("node", F.col("next").alias("label"))
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    first = memberships.groupBy("hub").agg(F.min("node").alias("first"))
+    labels = linked_labels(memberships.join(first, "hub").select("node", "first"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label"))
 
 
 def facility_identity_components(consolidated: DataFrame) -> DataFrame:

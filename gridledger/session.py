@@ -46,7 +46,18 @@ def materialize(df, name: str):
     Cuts the lineage like a reliable checkpoint, but in one job and in a
     columnar form that later scans can prune.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return Scratch(df, name).rows
+
+
+class Scratch:
+    """Rows written under the shared checkpoint folder, which drop() removes once nothing reads them."""
+
+    def __init__(self, df, name: str):
+        self._spark = df.sparkSession
+        self._path = scratch_path(self._spark, name)
+        df.write.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def drop(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
