@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import decontaminate, simhash, substrings
+from gridledger.llm import bpe, decontaminate, simhash, substrings, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["first"])
     spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return found.select("doc_id", "n_words", gone.alias("n_removed"), F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return bpe.decode(encoded).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, and whether they exceed a context of 2,048."""
+    found = token_counts.token_counts(_table(spark, folder, "documents"))
+    return found.withColumn("over_limit", F.col("n_tokens") > 2048)

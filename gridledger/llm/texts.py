@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_ROWS = 512
+SLICE_ROWS = 128
 
 
 def row_key() -> Column:
@@ -18,8 +18,9 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def map_slices(df: DataFrame, prepare: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str | StructType) -> DataFrame:
-    """Apply a function to slices of at most SLICE_ROWS rows.
+def map_slices(df: DataFrame, prepare: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str | StructType,
+               rows: int = SLICE_ROWS) -> DataFrame:
+    """Apply a function to slices of at most ``rows`` rows.
 
     ``prepare`` runs once a task and returns the function, which gets a record
     batch and returns the columns of ``schema`` as a dict of equally long
@@ -31,8 +32,8 @@ def map_slices(df: DataFrame, prepare: Callable[[], Callable[[pa.RecordBatch], d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                columns = work(batch.slice(at, SLICE_ROWS))
+            for at in range(0, batch.num_rows, rows):
+                columns = work(batch.slice(at, rows))
                 yield pa.RecordBatch.from_arrays([_array(columns[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, kind)
