@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import bpe, decontaminate, simhash, substrings, token_counts
+from gridledger.llm import bpe, chat, decontaminate, quality_rules, sharding, simhash, substrings, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,28 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, and whether they exceed a context of 2,048."""
     found = token_counts.token_counts(_table(spark, folder, "documents"))
     return found.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text statistics and the verdict of the quality rules."""
+    return quality_rules.apply_rules(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rule")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal bytes."""
+    found = sharding.assign_shards(_table(spark, folder, "documents"), 40)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Each conversation of a table of turns, formatted, with digests of what the formatted text gives back."""
+    found = chat.format_chats(chat.gather_turns(turns)).select(
+        "conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.unescape(F.array_join(F.filter("segments", lambda s: s["loss"])["text"], "")).alias("learned"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return found.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
