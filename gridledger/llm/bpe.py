@@ -20,9 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from gridledger.llm.texts import map_slices, utf8
+from gridledger.llm.texts import extended, map_slices, utf8
 
 KEPT_WORDS = 600_000
 _BITS = 24
@@ -174,7 +173,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
             return dict(zip(batch.schema.names, batch.columns)) | {"token_ids": found}
         return work
 
-    return map_slices(rows, prepare, StructType([*rows.schema, *StructType.fromDDL("token_ids array<int>")]))
+    return map_slices(rows, prepare, extended(rows, "token_ids array<int>"))
 
 
 def decode(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -191,4 +190,4 @@ def decode(docs: DataFrame, path: str | None = None) -> DataFrame:
             return dict(zip(batch.schema.names, batch.columns)) | {"decoded": pc.binary_join(strings, " ")}
         return work
 
-    return map_slices(rows, prepare, StructType([*rows.schema, *StructType.fromDDL("decoded string")]))
+    return map_slices(rows, prepare, extended(rows, "decoded string"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import bpe, chat, decontaminate, quality_rules, sharding, simhash, substrings, token_counts
+from gridledger.llm import (bpe, chat, decontaminate, quality_model, quality_rules, sharding, simhash, substrings, token_counts,
+                            toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +70,29 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def _held_out(parts: int, part: int):
+    """Whether a document is kept from learning, by the checksum of its id; one without an id is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def learning_labels(spark: SparkSession, folder: str, parts: int, part: int) -> DataFrame:
+    """The labels of all documents but the held-out ones."""
+    return _table(spark, folder, "labels").where(~_held_out(parts, part))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality, learnt from two thirds of the labels."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    network = quality_model.fit(docs, learning_labels(spark, folder, 3, 1))
+    return quality_model.score(docs, network).select(
+        "doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity with its nearest labelled examples, learnt from four fifths of the labels."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    index = toxicity.fit(docs, learning_labels(spark, folder, 5, 0))
+    return toxicity.score(docs, index).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")

@@ -18,6 +18,11 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def extended(df: DataFrame, columns: str) -> StructType:
+    """The schema of df followed by further columns."""
+    return StructType([*df.schema, *StructType.fromDDL(columns)])
+
+
 def map_slices(df: DataFrame, prepare: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str | StructType,
                rows: int = SLICE_ROWS) -> DataFrame:
     """Apply a function to slices of at most ``rows`` rows.
