@@ -73,8 +73,8 @@ def search_tree(prints: np.ndarray, radius: int) -> np.ndarray:
     links within these; all of a linked group get the same index.  The searches
     go down the tree together, each only along edges within the radius.
     """
-    group = np.arange(len(prints))
-    todo = [(group, group)]
+    group, every = np.arange(len(prints)), np.arange(len(prints))
+    todo = [(every, every)]
     while todo:
         subtree, asking = todo.pop()
         root, below = subtree[0], subtree[1:]
