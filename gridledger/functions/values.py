@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,8 +76,3 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     return F.lit(2.0 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
-def degrees_for_km(km: float, radius_km: float = EARTH_RADIUS_KM) -> float:
-    """Arc in degrees of latitude spanned by km on the sphere."""
-    return math.degrees(km / radius_km)

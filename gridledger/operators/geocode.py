@@ -39,9 +39,12 @@ def decode_response_rows(responses: DataFrame) -> DataFrame:
     fallback = F.from_json(F.col("body"), _FALLBACK_SCHEMA)
     p_loc = F.try_element_at(primary["results"], F.lit(1))["geometry"]["location"]
     f_first = F.try_element_at(fallback, F.lit(1))
+    # from_json also takes an object for an array and ignores what follows; as the only item of a list, a body shows both
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    kind = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.schema_of_variant(listed))
     ok = F.col("http_status") == 200
-    is_p = F.col("provider") == "primary"
-    is_f = F.col("provider") == "fallback"
+    is_p = (F.col("provider") == "primary") & kind.startswith("ARRAY<OBJECT")
+    is_f = (F.col("provider") == "fallback") & kind.startswith("ARRAY<ARRAY")
     lat = F.when(ok & is_p & (primary["status"] == "OK"), _number(p_loc["lat"])).when(
         ok & is_f, _number(f_first["lat"]))
     lon = F.when(ok & is_p & (primary["status"] == "OK"), _number(p_loc["lng"])).when(

@@ -71,6 +71,10 @@ def ids_by_blocks(df: DataFrame, group: list[str], line_col: str, id_col: str,
     counts = d.groupBy(*group, "_blk").agg(F.max("_rk").alias("_n"))
     before = Window.orderBy(*group, "_blk").rowsBetween(Window.unboundedPreceding, -1)
     # One row per block: the single-task window sees lines / block_size rows.
-    offsets = counts.select(*group, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = d.join(offsets, [*group, "_blk"])
+    keys = [*group, "_blk"]
+    offsets = counts.select(*[F.col(c).alias(f"_of_{c}") for c in keys],
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # a group can be null, such as the year of a file without a period label
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys]
+    out = d.join(offsets, same).drop(*[f"_of_{c}" for c in keys])
     return out.withColumn(id_col, (F.col("_off") + F.col("_rk")).cast("long")).drop("_blk", "_rk", "_off")

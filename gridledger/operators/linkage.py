@@ -133,8 +133,8 @@ def consolidated_facility_year(reports: DataFrame, stations: DataFrame, wide: Da
         *base, *cand_cols, "facility_match_method", "facility_match_status", *matched_cols,
         matched.alias("facility_match_found"), matched.alias("matched_is_renewable_power_station"),
     )
-    # The wide indicator table has one row per state and year: bounded, broadcast.
-    out = out.join(F.broadcast(wide), ["state", "abs_reference_year"], "left")
+    # The wide indicator table has one row per state and year: bounded.
+    out = out.join(wide, ["state", "abs_reference_year"], "left")
     order = (base + [f"candidate_{n}" for n, _ in vocab.STATION_ATTRIBUTES]
              + ["facility_match_method", "facility_match_status"]
              + [f"matched_{n}" for n, _ in vocab.STATION_ATTRIBUTES]

@@ -77,7 +77,7 @@ def cumulative_capacity(stations: DataFrame, calendar: DataFrame) -> DataFrame:
                                               F.count(F.lit(1)).alias("rows"))
     per_year = capacity.join(first_named, ["state", "year"], "full")
     # The calendar has one row per requested period: a fixed, small table.
-    joined = per_year.join(F.broadcast(calendar), F.col("year") <= F.col("reporting_year_end"))
+    joined = per_year.join(calendar, F.col("year") <= F.col("reporting_year_end"))
     g = joined.groupBy("state", *PERIOD_COLUMNS).agg(
         F.coalesce(F.sum("new_names"), F.lit(0)).cast("long").alias("cumulative_renewable_power_station_count"),
         F.coalesce(F.sum("capacity"), F.lit(0.0)).cast("double").alias("cumulative_renewable_capacity_mw"),
@@ -102,8 +102,8 @@ def integrated_state_year(rollup: DataFrame, capacity: DataFrame, wide: DataFram
     cap = capacity.select("state", "abs_reference_year", "cumulative_renewable_power_station_count",
                           "cumulative_renewable_capacity_mw")
     # Both sides are state x year aggregates: bounded by states and years.
-    j = rollup.join(F.broadcast(cap), ["state", "abs_reference_year"], "left").join(
-        F.broadcast(wide), ["state", "abs_reference_year"], "left")
+    j = rollup.join(cap, ["state", "abs_reference_year"], "left").join(
+        wide, ["state", "abs_reference_year"], "left")
     j = j.withColumns({
         "renewable_capacity_mw_per_1000_businesses":
             ratio(F.col("cumulative_renewable_capacity_mw"), F.col("total_businesses_count")) * 1000,

@@ -1,59 +1,41 @@
-"""Distance joins between located facilities on a latitude/longitude grid.
-
-Points are bucketed into grid cells a fraction of the search radius wide.  Each
-point is joined, by equality on the cell, against copies of the other points
-placed in every cell their search disk can touch, so the shuffle is keyed by
-cell (no cross join) and candidate pairs stay within a small constant factor
-of the true pairs.  A crowded cell is an ordinary skewed join key, which
-adaptive execution splits.
+"""Distance joins between located facilities on a grid in space.
+
+Points on the sphere are placed in cubes whose side is the search radius, so
+points within it lie in the same or in neighbouring cubes, at the poles and the
+date line as anywhere.  Each point is joined, by equality on the cube, against
+copies of the others in all neighbouring cubes; a crowded cube is an ordinary
+skewed join key, which adaptive execution splits.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.values import EARTH_RADIUS_KM, degrees_for_km, haversine_km
-
-MAX_ABS_LATITUDE = 89.0  # longitude span of a disk is bounded by using at most this latitude
+from gridledger.functions.values import EARTH_RADIUS_KM, haversine_km
 
 
-def within_distance_pairs(points: DataFrame, id_col: str, km: float, subdivisions: int = 2,
-                          radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+def within_distance_pairs(points: DataFrame, id_col: str, km: float, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """Pairs (id_a < id_b) of points at most ``km`` apart, with distance_km.
 
     ``points`` holds id_col, latitude and longitude in degrees; rows with a null
     coordinate are ignored.
     """
-    step = degrees_for_km(km, radius_km) / subdivisions  # cell side in degrees
-    n_lon = int(math.ceil(360.0 / step))
-    pts = points.select(F.col(id_col).alias("id"), "latitude", "longitude").filter(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    lat_cell = F.floor(F.col("latitude") / step).cast("long")
-    lon_cell = F.pmod(F.floor((F.col("longitude") + 180.0) / step).cast("long"), F.lit(n_lon))
-    home = pts.select("id", "latitude", "longitude", lat_cell.alias("lat_cell"), lon_cell.alias("lon_cell"))
-
-    # Longitude reach of the disk widens with latitude; bound it at the disk's poleward edge.
-    reach_deg = degrees_for_km(km, radius_km)
-    edge = F.least(F.abs(F.col("latitude")) + F.lit(reach_deg), F.lit(MAX_ABS_LATITUDE))
-    lon_reach = F.ceil(F.lit(reach_deg) / F.cos(F.radians(edge)) / F.lit(step)).cast("int")
-    lat_reach = subdivisions
-    copies = home.select(
-        F.col("id").alias("id_b"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"),
-        F.explode(F.sequence(F.col("lat_cell") - lat_reach, F.col("lat_cell") + lat_reach)).alias("lat_cell"),
-        F.col("lon_cell").alias("_lon0"), lon_reach.alias("_reach"))
-    copies = copies.select(
-        "id_b", "lat_b", "lon_b", "lat_cell",
-        F.explode(F.array_distinct(F.transform(
-            F.sequence(-F.col("_reach"), F.col("_reach")),
-            lambda d: F.pmod(F.col("_lon0") + d, F.lit(n_lon))))).alias("lon_cell"))
-
-    cand = home.join(copies, ["lat_cell", "lon_cell"]).filter(F.col("id") < F.col("id_b"))
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    place = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    side = km * (1 + 1e-9)  # rounding must not push a point two cubes away
+    home = points.where("latitude is not null and longitude is not null").select(
+        F.col(id_col).alias("id"), "latitude", "longitude",
+        *[F.floor(p * radius_km / side).alias(axis) for p, axis in zip(place, "xyz")])
+    around = F.array(*[F.struct(*[(F.col(axis) + step).alias(axis) for step, axis in zip(steps, "xyz")])
+                       for steps in product((-1, 0, 1), repeat=3)])
+    copies = home.select(F.col("id").alias("id_b"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"),
+                         F.explode(around).alias("cube")).select("id_b", "lat_b", "lon_b", "cube.*")
+    near = home.join(copies, ["x", "y", "z"]).where("id < id_b")
     dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b"), radius_km)
-    return (cand.select(F.col("id").alias("id_a"), "id_b", dist.alias("distance_km"))
-            .filter(F.col("distance_km") <= F.lit(km)))
+    return near.select(F.col("id").alias("id_a"), "id_b", dist.alias("distance_km")).where(F.col("distance_km") <= km)
 
 
 def nearby_facility_pairs(locations: DataFrame, km: float = 5.0) -> DataFrame:

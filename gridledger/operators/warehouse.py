@@ -1,14 +1,15 @@
 """Star schema over the curated tables: dimensions, bridge, facts and views.
 
 Small dimensions (states, periods, measures) have a bound fixed by the
-vocabularies and are numbered with one global window and broadcast into the
-facts.  Dimensions that grow with the data (entities, facilities, stations)
+vocabularies and are numbered with one global window.  Dimensions that grow with the data (entities, facilities, stations)
 are numbered with range partitions and prefix offsets and joined by shuffle
-(AQE turns a join into a broadcast when the built side proves small).
+(adaptive execution broadcasts whatever proves small).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +97,7 @@ def fact_nger_facility_year(reports: DataFrame, dim_fac: DataFrame, dim_entity:
                             dim_st: DataFrame, dim_period: DataFrame) -> DataFrame:
     j = reports.join(dim_fac.select("facility_id", "facility_name_key", "state"), ["facility_name_key", "state"])
     j = j.join(dim_entity.select("reporting_entity_id", "reporting_entity_key"), "reporting_entity_key")
-    j = j.join(F.broadcast(dim_st), "state").join(F.broadcast(dim_period), PERIOD_COLUMNS)
+    j = j.join(dim_st, "state").join(dim_period, PERIOD_COLUMNS)
     return j.select("nger_row_id", "facility_id", "reporting_entity_id", "state_id", "reporting_period_id",
                     *_NUMERIC, "important_notes", "source_file")
 
@@ -104,7 +105,7 @@ def fact_nger_facility_year(reports: DataFrame, dim_fac: DataFrame, dim_entity:
 def fact_facility_location(geocoded: DataFrame, dim_fac: DataFrame, dim_st: DataFrame,
                            with_geometry: bool = True) -> DataFrame:
     j = geocoded.join(dim_fac.select("facility_id", "facility_name_key", "state"), ["facility_name_key", "state"])
-    j = j.join(F.broadcast(dim_st), "state")
+    j = j.join(dim_st, "state")
     g = j.groupBy("facility_id", "state_id").agg(
         F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"),
         F.max("facility_match_method").alias("facility_match_method"),
@@ -118,8 +119,8 @@ def fact_facility_location(geocoded: DataFrame, dim_fac: DataFrame, dim_st: Data
 
 
 def fact_abs_state_measure(indicators: DataFrame, dim_measure: DataFrame, dim_st: DataFrame) -> DataFrame:
-    j = indicators.join(F.broadcast(dim_measure.select("measure_id", "measure_code")), "measure_code")
-    j = j.join(F.broadcast(dim_st), "state")
+    j = indicators.join(dim_measure.select("measure_id", "measure_code"), "measure_code")
+    j = j.join(dim_st, "state")
     return j.select("measure_id", "state_id", "abs_reference_year", "value", "source_file")
 
 
@@ -127,7 +128,7 @@ SUMMARY_MEASURES = INTEGRATED_COLUMNS[INTEGRATED_COLUMNS.index("facility_count")
 
 
 def fact_state_year_summary(integrated: DataFrame, dim_st: DataFrame, dim_period: DataFrame) -> DataFrame:
-    j = integrated.join(F.broadcast(dim_st), "state").join(F.broadcast(dim_period), PERIOD_COLUMNS)
+    j = integrated.join(dim_st, "state").join(dim_period, PERIOD_COLUMNS)
     return j.select("state_id", "reporting_period_id", *SUMMARY_MEASURES)
 
 
@@ -138,23 +139,45 @@ DASHBOARD_COLUMNS = ["state", *PERIOD_COLUMNS, "facility_count", "reporting_enti
                      "total_businesses_count"]
 
 
-def vw_state_year_dashboard(summary: DataFrame, dim_st: DataFrame, dim_period: DataFrame) -> DataFrame:
-    j = summary.join(F.broadcast(dim_st), "state_id").join(F.broadcast(dim_period), "reporting_period_id")
-    return j.select(*DASHBOARD_COLUMNS)
-
-
 MAP_COLUMNS = ["facility_name", "state", "reporting_period", "electricity_production_mwh",
                "total_emissions_t_co2_e", "latitude", "longitude", "matched_is_renewable_power_station"]
 
 
+# Each view's columns and fact, and what further tables add to it: kind of join, keys and columns.
+VIEWS = {
+    "vw_state_year_dashboard": (DASHBOARD_COLUMNS, "fact_state_year_summary", {
+        "dim_state": ("INNER", ["state_id"], ["state"]),
+        "dim_reporting_period": ("INNER", ["reporting_period_id"], PERIOD_COLUMNS)}),
+    "vw_facility_emissions_map": (MAP_COLUMNS, "fact_nger_facility_year", {
+        "dim_state": ("INNER", ["state_id"], ["state"]),
+        "dim_reporting_period": ("INNER", ["reporting_period_id"], ["reporting_period"]),
+        "dim_facility": ("INNER", ["facility_id"], ["facility_name"]),
+        "fact_facility_location": ("LEFT", ["facility_id", "state_id"],
+                                   ["latitude", "longitude", "matched_is_renewable_power_station"])}),
+}
+
+
+def view_sql(name: str, source: Callable[[str], str]) -> str:
+    """A view's statement; source gives the name under which each table can be read."""
+    columns, fact, others = VIEWS[name]
+    joins = [f"{kind} JOIN (SELECT {', '.join([*keys, *added])} FROM {source(table)}) USING ({', '.join(keys)})"
+             for table, (kind, keys, added) in others.items()]
+    return f"SELECT {', '.join(columns)} FROM {source(fact)} {' '.join(joins)}"
+
+
+def _view(name: str, *tables: DataFrame) -> DataFrame:
+    _, fact, others = VIEWS[name]
+    found = dict(zip([fact, *others], tables))
+    return tables[0].sparkSession.sql(view_sql(name, lambda table: f"{{{table}}}"), **found)
+
+
+def vw_state_year_dashboard(summary: DataFrame, dim_st: DataFrame, dim_period: DataFrame) -> DataFrame:
+    return _view("vw_state_year_dashboard", summary, dim_st, dim_period)
+
+
 def vw_facility_emissions_map(fact: DataFrame, dim_fac: DataFrame, dim_st: DataFrame, dim_period: DataFrame,
                               location: DataFrame) -> DataFrame:
-    j = fact.join(dim_fac.select("facility_id", "facility_name"), "facility_id")
-    j = j.join(F.broadcast(dim_st), "state_id").join(F.broadcast(dim_period.select(
-        "reporting_period_id", "reporting_period")), "reporting_period_id")
-    loc = location.select("facility_id", "state_id", "latitude", "longitude", "matched_is_renewable_power_station")
-    j = j.join(loc, ["facility_id", "state_id"], "left")
-    return j.select(*MAP_COLUMNS)
+    return _view("vw_facility_emissions_map", fact, dim_st, dim_period, dim_fac, location)
 
 
 def dashboard_preview(dashboard: DataFrame, n: int = 20) -> DataFrame:

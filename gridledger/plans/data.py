@@ -136,7 +136,7 @@ class FacilityData:
 
     @cached_property
     def dim_reporting_period(self) -> DataFrame:
-        return warehouse.dim_reporting_period(self.reports, self.geocoded, self.integrated)
+        return warehouse.dim_reporting_period(self.reports, self.reports, self.integrated)  # matching adds no period
 
     @cached_property
     def dim_abs_measure(self) -> DataFrame:

@@ -12,7 +12,8 @@ from gridledger.streaming import geocode_cache, reports
 
 def test_decode_first_order():
     assert delimited.decode_first("abc".encode("utf-8")) == ("abc", "utf-8")
-    assert delimited.decode_first(b"\xef\xbb\xbfabc") == ("abc", "utf-8-sig")
+    assert delimited.decode_first(b"\xef\xbb\xbfabc") == ("\ufeffabc", "utf-8")
+    assert delimited.decode_first(b"\xef\xbb\xbfabc", ("utf-8-sig", "cp1252")) == ("abc", "utf-8-sig")
     assert delimited.decode_first("café – x".encode("cp1252")) == ("café – x", "cp1252")
     assert delimited.decode_first(b"\x81abc") == ("\x81abc", "latin-1")
     with pytest.raises(UnicodeDecodeError):
