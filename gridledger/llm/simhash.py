@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 
 from gridledger.llm.texts import map_slices, row_key, utf8
 from gridledger.operators.components import linked_labels
+from gridledger.session import materialize
 
 SHARD_ROWS = 4096
 _ONES = 255  # rows whose bits fit in one byte when summed
@@ -133,7 +134,7 @@ def links(prints: DataFrame, radius: int = 3) -> DataFrame:
 
 def _grouped(docs: DataFrame, size: int, radius: int) -> tuple[DataFrame, DataFrame]:
     """The rows' fingerprints, and (fingerprint, label) for each distinct one; linked ones share a label."""
-    prints = fingerprints(docs, size)
+    prints = materialize(fingerprints(docs, size), "fingerprints")  # several joins read them; the texts are hashed once
     distinct = prints.select("fingerprint").distinct()
     labels = linked_labels(links(distinct, radius))
     return prints, distinct.join(labels, F.col("fingerprint") == F.col("node"), "left").select(
