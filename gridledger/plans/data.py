@@ -32,23 +32,26 @@ def read_tables(spark: SparkSession, path: str, names=RAW_TABLES) -> dict[str, D
 class FacilityData:
     """Raw tables plus every curated table derived from them.
 
-    With ``materialize`` (the default) and a shared checkpoint folder configured,
-    the cleaned reports and the consolidated table are written there on first use: they
-    feed almost every other table, and re-deriving them per consumer would
-    repeat the header detection, de-duplication and matching shuffles.
+    With a shared checkpoint folder configured, the tables named in ``keep`` are
+    written there on first use.  By default these are the cleaned reports and the
+    consolidated table: most plans read them several times, and re-deriving them
+    would repeat the header detection, de-duplication and matching shuffles.  A
+    plan that reads a table once should leave it out.  ``numbered=False`` spares
+    the reports their row ids.
     """
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame],
                  start_year: int = vocab.DEFAULT_START_YEAR, end_year: int = vocab.DEFAULT_END_YEAR,
-                 materialize: bool = True):
+                 keep: tuple[str, ...] = ("reports", "consolidated"), numbered: bool = True):
         self.spark = spark
         self.tables = tables
         self.start_year = start_year
         self.end_year = end_year
-        self.materialize = materialize
+        self.keep = keep
+        self.numbered = numbered
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        if self.materialize and has_checkpoint_dir(self.spark):
+        if name in self.keep and has_checkpoint_dir(self.spark):
             return materialize(df, name)
         return df
 
@@ -68,7 +71,7 @@ class FacilityData:
 
     @cached_property
     def reports(self) -> DataFrame:
-        return self._keep(cleaning.clean_facility_reports(self.table("report_cells")), "reports")
+        return self._keep(cleaning.clean_facility_reports(self.table("report_cells"), self.numbered), "reports")
 
     @cached_property
     def stations(self) -> DataFrame:

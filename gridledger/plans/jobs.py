@@ -71,7 +71,7 @@ def clean_and_integrate(spark: SparkSession, tables_path: str, out: Outputs,
                         verbose: bool = True) -> DataFrame:
     """Clean reports, register and indicators, link facilities, build the panel; write six outputs."""
     calendar = panel.period_calendar(spark, start_year, end_year)  # fails on an empty range
-    data = FacilityData(spark, read_tables(spark, tables_path), start_year, end_year, materialize=False)
+    data = FacilityData(spark, read_tables(spark, tables_path), start_year, end_year, keep=())
     cells = data.table("report_cells")
     cleaning.require_report_files(cells)
     _require_periods(cells.select("source_file").distinct(), calendar)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import (
-    analytics, cleaning, components, geocode, linkage, quality, spatial, suggestions, warehouse,
+    analytics, cleaning, components, geocode, linkage, portfolio, quality, restatements, spatial, suggestions, warehouse,
 )
 from gridledger.plans import jobs
 from gridledger.plans.data import FacilityData
@@ -20,6 +20,16 @@ def _data(spark: SparkSession, path: str) -> FacilityData:
     return FacilityData.from_path(spark, path)
 
 
+def _read_once(spark: SparkSession, path: str) -> FacilityData:
+    """For plans that read the reports once and need no row ids: nothing is written in between."""
+    return FacilityData.from_path(spark, path, keep=(), numbered=False)
+
+
+def _linked_once(spark: SparkSession, path: str) -> FacilityData:
+    """For plans that read the consolidated table once; matching itself reads the reports twice."""
+    return FacilityData.from_path(spark, path, keep=("reports",))
+
+
 # -- report files ----------------------------------------------------------
 def header_row_detect(spark: SparkSession, path: str) -> DataFrame:
     return report_files.report_header_detect(_data(spark, path).table("report_cells"))
@@ -85,19 +95,19 @@ def cascade_match(spark: SparkSession, path: str) -> DataFrame:
 
 
 def consolidated_facility_year(spark: SparkSession, path: str) -> DataFrame:
-    return _data(spark, path).consolidated
+    return _linked_once(spark, path).consolidated
 
 
 def match_review_queue(spark: SparkSession, path: str) -> DataFrame:
-    return linkage.match_review_queue(_data(spark, path).consolidated)
+    return linkage.match_review_queue(_linked_once(spark, path).consolidated)
 
 
 def match_status_counts(spark: SparkSession, path: str) -> DataFrame:
-    return linkage.match_status_counts(_data(spark, path).consolidated)
+    return linkage.match_status_counts(_linked_once(spark, path).consolidated)
 
 
 def match_tier_summary(spark: SparkSession, path: str) -> DataFrame:
-    return linkage.match_tier_summary(_data(spark, path).consolidated)
+    return linkage.match_tier_summary(_linked_once(spark, path).consolidated)
 
 
 def unmatched_stations(spark: SparkSession, path: str) -> DataFrame:
@@ -111,7 +121,7 @@ def station_key_collisions(spark: SparkSession, path: str) -> DataFrame:
 
 # -- panel -----------------------------------------------------------------
 def state_year_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return _data(spark, path).rollup
+    return _read_once(spark, path).rollup
 
 
 def cumulative_capacity(spark: SparkSession, path: str) -> DataFrame:
@@ -119,20 +129,20 @@ def cumulative_capacity(spark: SparkSession, path: str) -> DataFrame:
 
 
 def integrated_state_year(spark: SparkSession, path: str) -> DataFrame:
-    return _data(spark, path).integrated
+    return _read_once(spark, path).integrated
 
 
 # -- geocoding -------------------------------------------------------------
 def distinct_facilities(spark: SparkSession, path: str) -> DataFrame:
-    return _data(spark, path).facilities
+    return _read_once(spark, path).facilities
 
 
 def scrub_place_name(spark: SparkSession, path: str) -> DataFrame:
-    return geocode.scrubbed_names(_data(spark, path).facilities)
+    return geocode.scrubbed_names(_read_once(spark, path).facilities)
 
 
 def geocode_queries(spark: SparkSession, path: str) -> DataFrame:
-    return _data(spark, path).queries
+    return _read_once(spark, path).queries
 
 
 def geocode_response_decode(spark: SparkSession, path: str) -> DataFrame:
@@ -179,7 +189,7 @@ def dim_abs_measure(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dim_reporting_entity(spark: SparkSession, path: str) -> DataFrame:
-    return _data(spark, path).dim_reporting_entity
+    return _read_once(spark, path).dim_reporting_entity
 
 
 def dim_facility(spark: SparkSession, path: str) -> DataFrame:
@@ -248,36 +258,52 @@ def indicator_year_gaps(spark: SparkSession, path: str) -> DataFrame:
 
 
 def facility_name_variants(spark: SparkSession, path: str) -> DataFrame:
-    return quality.facility_name_variants(_data(spark, path).reports)
+    return quality.facility_name_variants(_read_once(spark, path).reports)
 
 
 def state_intensity_rank(spark: SparkSession, path: str) -> DataFrame:
-    return quality.state_intensity_rank(_data(spark, path).rollup)
+    return quality.state_intensity_rank(_read_once(spark, path).rollup)
 
 
 # -- breakdowns ------------------------------------------------------------
 def entity_period_emissions(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.entity_period_emissions(_data(spark, path).reports)
+    return analytics.entity_period_emissions(_read_once(spark, path).reports)
 
 
 def fuel_family_state_year(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.fuel_family_state_year(_data(spark, path).reports)
+    return analytics.fuel_family_state_year(_read_once(spark, path).reports)
 
 
 def renewable_share_state_year(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.renewable_share_state_year(_data(spark, path).reports)
+    return analytics.renewable_share_state_year(_read_once(spark, path).reports)
 
 
 def facility_year_over_year(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.facility_year_over_year(_data(spark, path).reports)
+    return analytics.facility_year_over_year(_read_once(spark, path).reports)
 
 
 def approx_distinct_facilities(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.approx_distinct_facilities(_data(spark, path).reports)
+    return analytics.approx_distinct_facilities(_read_once(spark, path).reports)
 
 
 def approx_intensity_quantiles(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.approx_intensity_quantiles(_data(spark, path).reports)
+    return analytics.approx_intensity_quantiles(_read_once(spark, path).reports)
+
+
+def emissions_change_drivers(spark: SparkSession, path: str) -> DataFrame:
+    return restatements.emissions_change_drivers(_read_once(spark, path).reports)
+
+
+def panel_vintages(spark: SparkSession, path: str) -> DataFrame:
+    return restatements.panel_vintages(_data(spark, path).table("report_cells"))
+
+
+def entity_station_portfolio(spark: SparkSession, path: str) -> DataFrame:
+    return portfolio.entity_station_portfolio(_data(spark, path).consolidated)
+
+
+def station_capacity_factor(spark: SparkSession, path: str) -> DataFrame:
+    return portfolio.station_capacity_factor(_linked_once(spark, path).consolidated)
 
 
 # -- crawled pages ---------------------------------------------------------
