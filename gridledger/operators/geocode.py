@@ -127,6 +127,26 @@ def geocode_resolve(facilities: DataFrame, queries: DataFrame, decoded: DataFram
                       F.col("b.resolved_provider").alias("resolved_provider"))
 
 
+def locate_facilities(queries: DataFrame, decoded: DataFrame) -> DataFrame:
+    """What geocode_resolve finds for each facility of ``queries``, and how far its search went.
+
+    pairs_tried counts the (query, provider) pairs up to the first hit, or all
+    without one; pairs_unanswered those of them that no stored response answers.
+    """
+    providers = F.array(*[F.struct(F.lit(p).alias("provider"), F.lit(i).alias("provider_rank"))
+                          for i, p in enumerate(vocab.GEOCODE_PROVIDERS, start=1)])
+    tried = queries.select("*", F.inline(providers)).join(decoded, ["query", "provider"], "left")
+    place = (F.col("query_rank") - 1) * len(vocab.GEOCODE_PROVIDERS) + F.col("provider_rank")
+    found = F.struct("latitude", "longitude", F.col("query_rank").alias("resolved_query_rank"),
+                     F.col("provider").alias("resolved_provider"))
+    walk = tried.groupBy("facility_name", "state").agg(
+        F.min_by(found, F.when(F.col("hit"), place)).alias("found"),
+        F.coalesce(F.min(F.when(F.col("hit"), place)), F.max(place)).cast("int").alias("pairs_tried"),
+        F.collect_list(F.when(F.col("hit").isNull(), place)).alias("unanswered"))  # a facility has a few pairs only
+    return walk.select("facility_name", "state", "found.*", "pairs_tried",
+                       F.size(F.filter("unanswered", lambda p: p <= F.col("pairs_tried"))).alias("pairs_unanswered"))
+
+
 def attach_coordinates(consolidated: DataFrame, resolved: DataFrame) -> DataFrame:
     """Consolidated rows plus latitude and longitude joined on the exact (name, state)."""
     coords = resolved.select("facility_name", "state", "latitude", "longitude")

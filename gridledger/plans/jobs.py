@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from gridledger import vocab
 from gridledger.operators import cleaning, geocode, linkage, panel, warehouse
 from gridledger.plans import sinks
 from gridledger.plans.data import FacilityData, read_tables
+from gridledger.sources import web
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,14 @@ class Outputs:
         return f"{self.root.rstrip('/')}/exports"
 
     @classmethod
-    def for_session(cls, spark: SparkSession) -> "Outputs":
-        """A run's own folder in the session's warehouse, so that runs side by side don't meet."""
-        return cls(root=f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/run-{uuid.uuid4().hex}")
+    def for_session(cls, spark: SparkSession, prefix: str = "facility") -> "Outputs":
+        """A run's own folder in the session's warehouse, so that runs side by side don't meet.
+
+        Runs over different inputs or years need namespaces of their own as well,
+        which ``prefix`` begins.
+        """
+        return cls(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/run-{uuid.uuid4().hex}",
+                   f"{prefix}_curated", f"{prefix}_geocoded", f"{prefix}_warehouse")
 
 
 class MissingPeriodFiles(ValueError):
@@ -67,9 +74,15 @@ def _require_periods(reports_files: DataFrame, calendar: DataFrame) -> None:
 
 
 def clean_and_integrate(spark: SparkSession, tables_path: str, out: Outputs,
-                        start_year: int = vocab.DEFAULT_START_YEAR, end_year: int = vocab.DEFAULT_END_YEAR,
-                        verbose: bool = True) -> DataFrame:
-    """Clean reports, register and indicators, link facilities, build the panel; write six outputs."""
+                        start_year: int | None = None, end_year: int | None = None, verbose: bool = True) -> DataFrame:
+    """Clean reports, register and indicators, link facilities, build the panel; write six outputs.
+
+    With a start or end year, only reports of the periods between them take part.
+    Without, all do, those of files that name no period included.
+    """
+    chosen = start_year is not None or end_year is not None
+    start_year = vocab.DEFAULT_START_YEAR if start_year is None else start_year
+    end_year = vocab.DEFAULT_END_YEAR if end_year is None else end_year
     calendar = panel.period_calendar(spark, start_year, end_year)  # fails on an empty range
     data = FacilityData(spark, read_tables(spark, tables_path), start_year, end_year, keep=())
     cells = data.table("report_cells")
@@ -81,7 +94,8 @@ def clean_and_integrate(spark: SparkSession, tables_path: str, out: Outputs,
     if verbose:
         for r in quarantined.collect():
             print(f"quarantined report file: {r['source_file']}")
-    reports = sinks.write_table(data.reports, db, "nger_facilities", root)
+    in_range = F.col("reporting_year_start").between(start_year, end_year - 1)
+    reports = sinks.write_table(data.reports.filter(in_range) if chosen else data.reports, db, "nger_facilities", root)
     stations = sinks.write_table(data.stations, db, "cer_power_stations", root)
     indicators_long = sinks.write_table(data.indicators_long, db, "abs_state_measures_with_rows", root)
     indicators = sinks.write_table(indicators_long.drop("row_no"), db, "abs_state_measures", root)
@@ -105,14 +119,19 @@ def clean_and_integrate(spark: SparkSession, tables_path: str, out: Outputs,
     return counts
 
 
-def geocode_facilities(spark: SparkSession, tables_path: str, out: Outputs, verbose: bool = True) -> DataFrame:
-    """Attach coordinates to consolidated rows, report misses, publish the geocoded namespace."""
+def geocode_facilities(spark: SparkSession, tables_path: str, out: Outputs,
+                       response_tables: tuple[str, ...] = ("geocode_responses",), verbose: bool = True) -> DataFrame:
+    """Attach coordinates to consolidated rows, report misses, publish the geocoded namespace.
+
+    The responses of all ``response_tables`` count alike.  Returns each facility's
+    coordinates and how far its search went.
+    """
     db, root = out.curated_db, out.root
     consolidated = spark.table(f"{db}.consolidated_facility_year")
-    responses = read_tables(spark, tables_path, ["geocode_responses"])["geocode_responses"]
-    facilities = geocode.distinct_facilities(consolidated)
-    queries = geocode.geocode_queries(facilities)
-    resolved = sinks.write_table(geocode.geocode_resolve(facilities, queries, geocode.decode_responses(responses)),
+    stored = FacilityData(spark, read_tables(spark, tables_path, response_tables))
+    responses = reduce(DataFrame.unionByName, map(stored.table, response_tables))
+    queries = geocode.geocode_queries(geocode.distinct_facilities(consolidated))
+    resolved = sinks.write_table(geocode.locate_facilities(queries, geocode.decode_responses(responses)),
                                  db, "facility_coordinates", root)
     geocoded = sinks.write_table(geocode.attach_coordinates(consolidated, resolved), db, "facility_geocoded", root)
     miss = geocode.geocode_miss_report(resolved).collect()[0]
@@ -130,7 +149,7 @@ def geocode_facilities(spark: SparkSession, tables_path: str, out: Outputs, verb
               "integrated_state_year"):
         sinks.write_table(spark.table(f"{db}.{n}"), out.geocoded_db, n, root)
     sinks.write_table(geocoded, out.geocoded_db, "consolidated_facility_year", root)
-    return geocode.join_reconciliation(consolidated, geocoded)
+    return resolved
 
 
 CURATED_INPUTS = ("nger_facilities", "cer_power_stations", "abs_state_measures", "abs_measure_coverage",
@@ -186,9 +205,25 @@ def create_views(spark: SparkSession, db: str) -> None:
 
 
 def run_all(spark: SparkSession, tables_path: str, out: Outputs | None = None, verbose: bool = True,
-            start_year: int = vocab.DEFAULT_START_YEAR, end_year: int = vocab.DEFAULT_END_YEAR) -> DataFrame:
-    """All three jobs in order over a range of reporting years; returns the warehouse row counts."""
+            start_year: int | None = None, end_year: int | None = None) -> DataFrame:
+    """All three jobs in order, over a range of reporting years if one is given; returns the warehouse row counts."""
     out = out or Outputs.for_session(spark)
     clean_and_integrate(spark, tables_path, out, start_year, end_year, verbose=verbose)
     geocode_facilities(spark, tables_path, out, verbose=verbose)
     return build_warehouse(spark, out, verbose=verbose)
+
+
+def run_years(spark: SparkSession, tables_path: str, out: Outputs, start_year: int | None, end_year: int | None,
+              verbose: bool = True) -> DataFrame:
+    """All three jobs over the reporting periods from start_year to end_year, where given; returns each table's rows and years."""
+    run_all(spark, tables_path, out, verbose, start_year, end_year)
+    curated = [(out.curated_db, name) for name in (*CURATED_EXPORT_ORDER, "facility_geocoded")]
+    return sinks.year_spans(spark, curated + [(out.warehouse_db, name) for name in WAREHOUSE_TABLES])
+
+
+def list_inputs(spark: SparkSession, tables_path: str, out: Outputs, start_year: int = vocab.DEFAULT_START_YEAR,
+                end_year: int = vocab.DEFAULT_END_YEAR) -> DataFrame:
+    """Write the list of all input files with their links, then fail if any has none."""
+    pages = FacilityData(spark, read_tables(spark, tables_path, ("web_pages", "input_pages")))
+    listed = web.input_manifest(pages.table("web_pages"), pages.table("input_pages"), start_year, end_year)
+    return web.require_complete(sinks.write_table(listed, out.curated_db, "input_manifest", out.root), "input_name")

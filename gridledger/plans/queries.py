@@ -12,7 +12,7 @@ from gridledger.operators import (
     analytics, cleaning, components, geocode, linkage, portfolio, quality, restatements, spatial, suggestions, warehouse,
 )
 from gridledger.plans import jobs
-from gridledger.plans.data import FacilityData
+from gridledger.plans.data import FacilityData, read_tables
 from gridledger.sources import report_files, web
 
 
@@ -319,6 +319,12 @@ def source_manifest(spark: SparkSession, path: str) -> DataFrame:
     return web.source_manifest(_data(spark, path).table("web_pages"))
 
 
+def input_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Every input file of a full run, with its download link where the crawled pages have one."""
+    d = FacilityData(spark, read_tables(spark, path, ("web_pages", "input_pages")))
+    return web.input_manifest(d.table("web_pages"), d.table("input_pages"))
+
+
 # -- jobs ------------------------------------------------------------------
 def clean_and_integrate(spark: SparkSession, path: str) -> DataFrame:
     """Run the main job into the session's warehouse folder; returns output row counts."""
@@ -330,6 +336,18 @@ def build_warehouse(spark: SparkSession, path: str) -> DataFrame:
     return jobs.run_all(spark, path, jobs.Outputs.for_session(spark))
 
 
+def geocode_facilities(spark: SparkSession, path: str) -> DataFrame:
+    """Locate every facility from the stored responses and their backfill, and publish the coordinates."""
+    out = jobs.Outputs.for_session(spark, "backfilled")
+    jobs.clean_and_integrate(spark, path, out)
+    return jobs.geocode_facilities(spark, path, out, ("geocode_responses", "geocode_backfill"))
+
+
+def run_year_range(spark: SparkSession, path: str) -> DataFrame:
+    """Run the three jobs over the periods 2017-18 to 2020-21; returns each table's rows and years."""
+    return jobs.run_years(spark, path, jobs.Outputs.for_session(spark, "years_2017_2021"), 2017, 2021)
+
+
 # -- identity and proximity ------------------------------------------------
 def facility_identity_components(spark: SparkSession, path: str) -> DataFrame:
     return components.facility_identity_components(_data(spark, path).consolidated)
