@@ -359,5 +359,7 @@ def nearby_facility_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 def station_match_scorer(spark: SparkSession, path: str) -> DataFrame:
     """Ranked, scored station suggestions for facilities without a confirmed match."""
-    d = _data(spark, path)
-    return suggestions.station_suggestions(d.consolidated, d.stations)
+    d = FacilityData(spark, read_tables(spark, path, ("report_cells", "station_register", "match_reviews")),
+                     keep=("reports",), numbered=False)
+    linked = linkage.attach_candidates(d.reports, d.stations).withColumn("facility_match_status", linkage.match_status())
+    return suggestions.station_suggestions(linked, d.stations, d.table("match_reviews"))
