@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import (bpe, chat, decontaminate, quality_model, quality_rules, sharding, simhash, substrings, token_counts,
+from gridledger.llm import (bpe, chat, conversations, decontaminate, quality_model, quality_rules, sharding, simhash, substrings, token_counts,
                             toxicity)
 
 
@@ -72,6 +75,39 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"))
 
 
+def _digests(lines: DataFrame) -> DataFrame:
+    """(conv_id, digest) of each conversation's lines (conv_id, step, line), joined by line breaks and hashed as they pass."""
+    def run(batches):
+        at, held = None, None
+        for batch in batches:
+            done = []
+            for key, line in zip(batch.column("conv_id").to_pylist(), batch.column("line").to_pylist()):
+                if held is None or key != at:
+                    if held is not None:
+                        done.append((at, held.hexdigest()))
+                    at, held = key, sha256(line.encode())
+                else:
+                    held.update(b"\n" + line.encode())
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in done], batch.column("conv_id").type), pa.array([d for _, d in done], pa.string())],
+                                             ["conv_id", "digest"])
+        if held is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([at], batch.column("conv_id").type), pa.array([held.hexdigest()])], ["conv_id", "digest"])
+
+    kind = lines.schema["conv_id"].dataType.simpleString()
+    return lines.repartition("conv_id").sortWithinPartitions("conv_id", "step").select("conv_id", "line").mapInArrow(
+        run, f"conv_id {kind}, digest string")
+
+
+def conversation_repairs(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """What was wrong with each conversation of ``conv_ids`` (conv_id), its repairs, and a digest of the repaired turns."""
+    reports, repaired = conversations.repair_conversations(turns)
+    digests = _digests(repaired.select("conv_id", "step", F.concat("role", F.lit(":"), "text").alias("line")))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return conv_ids.select("conv_id").distinct().join(reports, "conv_id", "left").join(digests, "conv_id", "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
 def _held_out(parts: int, part: int):
     """Whether a document is kept from learning, by the checksum of its id; one without an id is not."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
