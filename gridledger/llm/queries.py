@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm import (bpe, chat, conversations, decontaminate, quality_model, quality_rules, sharding, simhash, substrings, token_counts,
-                            toxicity)
+from gridledger.llm import (bpe, chat, conversations, decontaminate, quality_model, quality_rules, sharding, simhash, substrings,
+                            suffixes, token_counts, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +35,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", gone.alias("n_removed"), F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+def earlier_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document lie in strings of 100 bytes that also start earlier, and a digest of the bytes that stay."""
+    found = suffixes.remove_earlier_copies(_table(spark, folder, "documents").select("doc_id", "text"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["first"])
+    return found.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")

@@ -25,14 +25,29 @@ class RollingHash:
         n = len(values)
         if n < size:
             return np.empty(0, np.uint64)
-        if n > len(self._up):
-            self._up, self._down = (np.cumprod(np.r_[np.uint64(1), np.full(2 * n, b, np.uint64)]) for b in (_BASE, _INVERSE))
+        sums = self._sums(values)
+        return mixed((sums[size:] - sums[:-size]) * self._up[:n - size + 1])
+
+    def between(self, values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """One hash for each run values[first:end]."""
+        sums = self._sums(values)
+        return mixed((sums[end] - sums[first]) * self._up[first])
+
+    def _sums(self, values: np.ndarray) -> np.ndarray:
+        n = len(values)
+        if n >= len(self._up):
+            self._up, self._down = (np.cumprod(np.r_[np.uint64(1), np.full(2 * n + 1, b, np.uint64)]) for b in (_BASE, _INVERSE))
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(values * self._down[:n], out=sums[1:])
-        found = (sums[size:] - sums[:-size]) * self._up[:n - size + 1]
-        found ^= found >> np.uint64(31)
-        found *= np.uint64(0xBF58476D1CE4E5B9)
-        return found ^ (found >> np.uint64(29))
+        return sums
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """The values scrambled in place, so that every bit depends on all bits."""
+    values ^= values >> np.uint64(31)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(29)
+    return values
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
