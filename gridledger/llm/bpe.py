@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,11 @@ from pyspark.sql import DataFrame
 
 from gridledger.llm.texts import extended, map_slices, utf8
 
-KEPT_WORDS = 600_000
+KEPT_BYTES = 48 << 20  # of words and their ids, in each task
+_ENTRY_BYTES = 150  # what a kept word takes besides its bytes and ids
 _BITS = 24
 _NEVER = 1 << 60
+_MULTIPLIER, _ALL_BITS = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
 def byte_symbols() -> list[str]:
@@ -37,10 +40,39 @@ def byte_symbols() -> list[str]:
 
 def _plain(text: str) -> str:
     """Composed and in lower case, letter by letter: a sigma at a word's end is no exception."""
-    if text.isascii():
-        return text.lower()
-    text = unicodedata.normalize("NFC", text)
-    return "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
+    return text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+
+
+class _PairTable:
+    """Places of known pairs by hash, in a first table and, for those that collide there, in a second."""
+
+    def __init__(self, pairs: np.ndarray) -> None:
+        self.pairs, every = np.append(pairs, -1), np.arange(len(pairs))
+        self.first = self._fill(every, _MULTIPLIER)
+        rest = every[self.first[self._slots(pairs, _MULTIPLIER)] != every]
+        self.other = _MULTIPLIER
+        while True:
+            self.other = self.other * _MULTIPLIER & _ALL_BITS | 1
+            self.second = self._fill(rest, self.other)
+            if (self.second[self._slots(pairs[rest], self.other)] == rest).all():
+                break
+
+    @staticmethod
+    def _slots(pairs: np.ndarray, multiplier: int) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(multiplier)) >> np.uint64(44)
+
+    def _fill(self, places: np.ndarray, multiplier: int) -> np.ndarray:
+        table = np.full(1 << 20, len(self.pairs) - 1, np.int32)
+        table[self._slots(self.pairs[places], multiplier)] = places
+        return table
+
+    def find(self, pairs: np.ndarray) -> np.ndarray:
+        """The place of each pair; for an unknown one, their number."""
+        at = self.first[self._slots(pairs, _MULTIPLIER)]
+        missed = np.flatnonzero(self.pairs[at] != pairs)
+        again = self.second[self._slots(pairs[missed], self.other)]
+        at[missed] = np.where(self.pairs[again] == pairs[missed], again, len(self.pairs) - 1)
+        return at
 
 
 class Encoder:
@@ -60,14 +92,15 @@ class Encoder:
         ranks: dict[int, tuple[int, int]] = {}
         for rank, (a, b) in enumerate(model["merges"]):
             ranks.setdefault(self.vocabulary[a] << _BITS | self.vocabulary[b], (rank, self.vocabulary[a + b]))
-        self.pairs = np.array(sorted(ranks))
-        self.ranks, self.merged = np.array([ranks[p] for p in self.pairs.tolist()]).T
+        self.pairs = _PairTable(np.array(list(ranks)))
+        self.ranks, self.merged = np.array([*ranks.values(), (_NEVER, 0)]).T
         byte_of = {s: b for b, s in enumerate(symbols)}
         self.joined = np.zeros((256, 256), bool)
         for token in self.vocabulary.keys() - self.special.keys():
             inside = [byte_of[c] for c in token.removesuffix(end)]
             self.joined[inside[:-1], inside[1:]] = True
         self.words: dict[bytes, bytes] = {}
+        self.kept = 0
 
     def tokens(self) -> list[str | None]:
         """The vocabulary's strings by id."""
@@ -85,8 +118,8 @@ class Encoder:
         done = []
         while len(ids):
             pair = ids[:-1] << _BITS | ids[1:]
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            rank = np.append(np.where((self.pairs[at] == pair) & (fragment[:-1] == fragment[1:]), self.ranks[at], _NEVER), _NEVER)
+            at = self.pairs.find(pair)
+            rank = np.append(np.where(fragment[:-1] == fragment[1:], self.ranks[at], _NEVER), _NEVER)
             start = np.flatnonzero(np.diff(fragment, prepend=-1))
             size = np.diff(start, append=len(ids))
             least = np.repeat(np.minimum.reduceat(rank, start), size)
@@ -105,7 +138,7 @@ class Encoder:
 
     def plain(self, words: list[str]) -> list[bytes]:
         """The packed ids of words without white space or special tokens."""
-        parts = self.pieces.findall("".join([_plain(w) + "\n" for w in words]))
+        parts = self.pieces.findall(_plain("\n".join([*words, ""])))
         text = np.frombuffer(" ".join(parts).encode() + b" ", np.uint8)
         inside, ends = (text != 32) & (text != 10), np.append(text[1:] == 32, True)
         word = np.cumsum(text == 10)
@@ -119,18 +152,24 @@ class Encoder:
         packed = found.astype(np.int32).tobytes()
         return [packed[4 * a:4 * b] for a, b in zip([0, *ends_at], ends_at)]
 
-    def learn(self, words: list[bytes]) -> None:
-        """Keep the packed ids of new words."""
-        texts = [w.decode() for w in words]
-        odd = {w for w in texts if self.special_pattern.search(w)}
-        usual = [w for w in texts if w not in odd]
-        self.words.update(zip([w.encode() for w in usual], self.plain(usual)))
-        for w in odd:
-            parts = self.special_pattern.split(w)
+    def learn(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of new words, which are kept."""
+        texts = b"\n".join(words).decode().split("\n")
+        odd = [n for n, w in enumerate(texts) if self.special_pattern.search(w)] if self.special_pattern.search("\n".join(texts)) else []
+        found = self.plain(texts)
+        for n in odd:
+            parts = self.special_pattern.split(texts[n])
             ids = self.plain(parts[::2])
             for k, token in enumerate(parts[1::2]):
                 ids[k] += np.int32(self.special[token]).tobytes()
-            self.words[w.encode()] = b"".join(ids)
+            found[n] = b"".join(ids)
+        size = sum(map(len, words)) + sum(map(len, found)) + _ENTRY_BYTES * len(words)
+        if self.kept + size > KEPT_BYTES:
+            self.words.clear()
+            self.kept = 0
+        self.words.update(zip(words, found))
+        self.kept += size
+        return found
 
     def count(self, words: list[bytes]) -> list[int]:
         """How many tokens each word has; nothing is kept."""
@@ -142,18 +181,35 @@ class Encoder:
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's ids.  Words met before are looked up; the others are encoded together."""
         split = [t.split() for t in texts]
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        new = set().union(*split) - self.words.keys()
-        if new:
-            self.learn(list(new))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, w)), np.int32) for w in split]
+        words = list(chain.from_iterable(split))
+        found = list(map(self.words.get, words))
+        if None in found:
+            missing = [n for n, ids in enumerate(found) if ids is None]
+            new = list({words[n] for n in missing})
+            ids = dict(zip(new, self.learn(new)))
+            for n in missing:
+                found[n] = ids[words[n]]
+        ends = list(accumulate(map(len, split), initial=0))
+        return [np.frombuffer(b"".join(found[a:b]), np.int32) for a, b in zip(ends, ends[1:])]
+
+
+def _content(path: str | None) -> str:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
 
 
 def read_encoder(docs: DataFrame, path: str | None = None):
     """The tokenizer file's encoder as a broadcast; the file is a few MB whatever the corpus holds."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        return docs.sparkSession.sparkContext.broadcast(Encoder(f.read()))
+    return docs.sparkSession.sparkContext.broadcast(Encoder(_content(path)))
+
+
+def _ids(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    ids = encoder.encode(utf8(texts))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32)), pa.array(np.concatenate(ids)))
+
+
+def _strings(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), " ")
 
 
 def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -166,28 +222,33 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     rows = docs.drop("token_ids")
 
     def prepare():
-        def work(batch):
-            ids = encoder.value.encode(utf8(batch.column("text")))
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            found = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-            return dict(zip(batch.schema.names, batch.columns)) | {"token_ids": found}
-        return work
+        return lambda batch: dict(zip(batch.schema.names, batch.columns)) | {"token_ids": _ids(encoder.value, batch.column("text"))}
 
     return map_slices(rows, prepare, extended(rows, "token_ids array<int>"))
 
 
 def decode(docs: DataFrame, path: str | None = None) -> DataFrame:
     """docs with decoded, the token strings of token_ids joined by spaces, word ends and special tokens included."""
-    encoder = read_encoder(docs, path)
+    tokens = docs.sparkSession.sparkContext.broadcast(pa.array(Encoder(_content(path)).tokens()))
     rows = docs.drop("decoded")
 
+    def prepare():
+        return lambda batch: dict(zip(batch.schema.names, batch.columns)) | {"decoded": _strings(tokens.value, batch.column("token_ids"))}
+
+    return map_slices(rows, prepare, extended(rows, "decoded string"))
+
+
+def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """docs with token_ids as by ``encode`` and decoded as by ``decode``, in one pass over the texts."""
+    encoder = read_encoder(docs, path)
+    rows = docs.drop("token_ids", "decoded")
+
     def prepare():
         tokens = pa.array(encoder.value.tokens())
 
         def work(batch):
-            ids = batch.column("token_ids")
-            strings = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values))
-            return dict(zip(batch.schema.names, batch.columns)) | {"decoded": pc.binary_join(strings, " ")}
+            ids = _ids(encoder.value, batch.column("text"))
+            return dict(zip(batch.schema.names, batch.columns)) | {"token_ids": ids, "decoded": _strings(tokens, ids)}
         return work
 
-    return map_slices(rows, prepare, extended(rows, "decoded string"))
+    return map_slices(rows, prepare, extended(rows, "token_ids array<int>, decoded string"))

@@ -45,9 +45,8 @@ def earlier_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded).select(
+    return bpe.encode_and_decode(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -32,9 +32,18 @@ def test_ids_equal_the_library(text):
 
 
 def test_encode_and_decode(make_docs, odd_rows):
-    found = bpe.decode(bpe.encode(make_docs(odd_rows))).collect()
+    docs = make_docs(odd_rows)
     want = Counter((i, tuple(_ids(t)), LIBRARY.decode(_ids(t), skip_special_tokens=False)) for i, t in odd_rows)
-    assert Counter((r.doc_id, tuple(r.token_ids), r.decoded) for r in found) == want
+    for found in (bpe.decode(bpe.encode(docs)), bpe.encode_and_decode(docs)):
+        assert Counter((r.doc_id, tuple(r.token_ids), r.decoded) for r in found.collect()) == want
+
+
+def test_words_are_forgotten_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 2000)
+    encoder = bpe.Encoder(open(PATH, encoding="utf-8").read())
+    texts = [f"word{n} <|endoftext|>{n % 7} word{n % 3}" for n in range(60)]
+    assert [ids.tolist() for n in range(0, 60, 6) for ids in encoder.encode([t.encode() for t in texts[n:n + 6]])] == list(map(_ids, texts))
+    assert encoder.kept <= 2000
 
 
 @pytest.mark.parametrize("frequent", [0, 50, 1 << 19])
