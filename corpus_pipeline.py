@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return bpe.decode(bpe.encode(docs))
+    return bpe.encode_and_decode(docs)
 
 
 STAGES = [
