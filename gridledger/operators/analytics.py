@@ -46,13 +46,14 @@ def facility_year_over_year(reports: DataFrame) -> DataFrame:
     """Per facility key, state and period: emissions and the change from the previous period.
 
     After the group-by a facility has at most one row per period, so the window
-    partitions are bounded by the number of periods.
+    partitions are bounded by the number of periods.  Reports without a period
+    neither have a previous one nor are one.
     """
     g = reports.filter(_nonempty("facility_name_key")).groupBy(
         "facility_name_key", "state", "reporting_period").agg(
         F.sum("total_emissions_t_co2_e").alias("total_emissions_t_co2_e"),
         F.max("reporting_year_end").alias("_end"))
-    w = Window.partitionBy("facility_name_key", "state").orderBy("_end")
+    w = Window.partitionBy("facility_name_key", "state", F.col("_end").isNull()).orderBy("_end")
     out = g.withColumns({"previous_period": F.lag("reporting_period").over(w),
                          "previous_emissions": F.lag("total_emissions_t_co2_e").over(w)})
     return out.select("facility_name_key", "state", "reporting_period", "total_emissions_t_co2_e",

@@ -27,11 +27,9 @@ class NoReportFiles(ValueError):
     """Raised when a job is given no facility report file at all."""
 
 
-def report_positions(report_cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Latest-delivery lines and the per-file header positions."""
-    lines = report_files.latest_delivery(report_cells)
-    positions = report_files.position_table(report_files.header_rows(lines))
-    return lines, positions
+def report_positions(report_cells: DataFrame) -> DataFrame:
+    """Each file's latest delivery and the positions of its columns."""
+    return report_files.position_table(report_files.header_rows(report_cells))
 
 
 def quarantine_condition():
@@ -72,8 +70,8 @@ def clean_facility_reports(report_cells: DataFrame, with_row_id: bool = True) ->
     type column keep rows whose type is exactly 'F'.  nger_row_id numbers rows
     1..n by reporting_year_start, source_file and row_no.
     """
-    lines, positions = report_positions(report_cells)
-    rows = report_files.data_lines(lines, positions.filter(~quarantine_condition()))
+    positions = report_positions(report_cells).filter(~quarantine_condition())
+    rows = report_files.data_lines(report_cells, positions)
     rows = rows.filter(F.col("p_type").isNull() | (F.col("raw_type") == F.lit("F")))
     cleaned = _clean_report_columns(rows)
     if not with_row_id:
@@ -85,10 +83,7 @@ def clean_facility_reports(report_cells: DataFrame, with_row_id: bool = True) ->
 
 def quarantined_report_files(report_cells: DataFrame) -> DataFrame:
     """Files whose header lacks facility_name or state, with the reason."""
-    _, positions = report_positions(report_cells)
-    files = report_cells.select("source_file").distinct()
-    j = files.join(positions, "source_file", "left")
-    return j.filter(quarantine_condition()).select(
+    return report_positions(report_cells).filter(quarantine_condition()).select(
         "source_file",
         F.col("header_row_no").cast("long"),
         F.col("p_facility_name").isNotNull().alias("has_facility_name"),
@@ -108,8 +103,7 @@ def report_numeric_cells(report_cells: DataFrame) -> DataFrame:
     Latest delivery, one copy per line, positions from each file's own header;
     no type filter.  Columns absent from a header give no cells.
     """
-    lines, positions = report_positions(report_cells)
-    rows = report_files.data_lines(lines, positions).dropDuplicates(["source_file", "row_no"])
+    rows = report_files.data_lines(report_cells, report_positions(report_cells)).dropDuplicates(["source_file", "row_no"])
     stacked = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"raw_{c}").alias("raw_text"),
                  F.col(f"p_{c}").isNotNull().alias("present"))

@@ -57,14 +57,11 @@ def numeric_parse_audit(report_cells: DataFrame) -> DataFrame:
 
 def report_file_validation(report_cells: DataFrame) -> DataFrame:
     """Per file: period label, header line, key columns found and validity."""
-    lines, positions = cleaning.report_positions(report_cells)
-    files = report_cells.select("source_file").distinct()
-    j = files.join(positions, "source_file", "left")
     period = period_from_file_name(F.col("source_file"), strict=True)["reporting_period"]
     numeric = sum((F.col(f"p_{c}").isNotNull().cast("int") for c in vocab.REPORT_NUMERIC_COLUMNS), F.lit(0))
     has_fn = F.col("p_facility_name").isNotNull()
     has_state = F.col("p_state").isNotNull()
-    return j.select(
+    return cleaning.report_positions(report_cells).select(
         "source_file", period.alias("reporting_period"), F.col("header_row_no").cast("long"),
         has_fn.alias("has_facility_name"), has_state.alias("has_state"),
         F.col("p_reporting_entity").isNotNull().alias("has_reporting_entity"),

@@ -69,7 +69,8 @@ FACILITY_COLUMNS = ["facility_name_key", "facility_name_canonical", "facility_na
 def dim_facility(reports: DataFrame) -> DataFrame:
     """One row per (name key, state) from its latest report, then least name, then least row id."""
     rows = reports.filter(F.col("facility_name").isNotNull() & _nonempty("facility_name_key"))
-    order = [-F.col("reporting_year_end"), F.col("facility_name"), F.col("nger_row_id")]
+    latest = [F.col("reporting_year_end").isNull(), -F.col("reporting_year_end")]  # a report without a period comes last
+    order = [*latest, F.col("facility_name"), F.col("nger_row_id")]
     cols = [c for c in FACILITY_COLUMNS if c not in ("facility_name_key", "state")]
     best = best_row_per_key(rows, ["facility_name_key", "state"], order, cols)
     ided = ids_for_large(best, [F.col("facility_name_key"), F.col("state")], "facility_id")

@@ -19,7 +19,7 @@ from gridledger import vocab
 from gridledger.operators import cleaning, geocode, linkage, panel, warehouse
 from gridledger.plans import sinks
 from gridledger.plans.data import FacilityData, read_tables
-from gridledger.sources import web
+from gridledger.sources import web, workbooks
 
 
 @dataclass(frozen=True)
@@ -119,6 +119,27 @@ def clean_and_integrate(spark: SparkSession, tables_path: str, out: Outputs,
     return counts
 
 
+def load_workbook_reports(spark: SparkSession, tables_path: str, out: Outputs, verbose: bool = True) -> DataFrame:
+    """Clean the reports in delivered workbooks into table workbook_reports and its CSV export; returns the table.
+
+    Table workbook_quarantine lists the workbooks in which no report with a
+    facility_name and a state column was found.
+    """
+    rows = FacilityData(spark, read_tables(spark, tables_path, ("workbook_rows",))).table("workbook_rows")
+    db, root = out.curated_db, out.root
+    sheets = sinks.write_table(workbooks.report_sheets(rows), db, "workbook_sheets", root)
+    lines = sinks.write_table(workbooks.report_lines(rows, sheets), db, "workbook_lines", root)
+    unusable = cleaning.quarantined_report_files(lines).select("source_file")
+    quarantined = sinks.write_table(sheets.filter(F.col("sheet_no").isNull()).select("source_file").union(unusable),
+                                    db, "workbook_quarantine", root)
+    reports = sinks.write_table(cleaning.clean_facility_reports(lines, with_row_id=False), db, "workbook_reports", root)
+    sinks.write_csv(reports, f"{out.exports}/{db}/workbook_reports", ["source_file", "row_no"])
+    if verbose:
+        print(f"quarantined workbooks: {quarantined.count()}")
+        quarantined.show(20, truncate=False)
+    return reports
+
+
 def geocode_facilities(spark: SparkSession, tables_path: str, out: Outputs,
                        response_tables: tuple[str, ...] = ("geocode_responses",), verbose: bool = True) -> DataFrame:
     """Attach coordinates to consolidated rows, report misses, publish the geocoded namespace.

@@ -331,6 +331,11 @@ def clean_and_integrate(spark: SparkSession, path: str) -> DataFrame:
     return jobs.clean_and_integrate(spark, path, jobs.Outputs.for_session(spark))
 
 
+def load_workbook_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Find and clean the report in every delivered workbook; returns the cleaned lines."""
+    return jobs.load_workbook_reports(spark, path, jobs.Outputs.for_session(spark, "workbooks"))
+
+
 def build_warehouse(spark: SparkSession, path: str) -> DataFrame:
     """Run the three jobs into the session's warehouse folder; returns warehouse row counts."""
     return jobs.run_all(spark, path, jobs.Outputs.for_session(spark))

@@ -9,7 +9,7 @@ position.  No header is ever applied to another file's lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger import vocab
@@ -28,43 +28,36 @@ def is_workbook(file_col="source_file"):
     return F.lower(F.col(file_col)).endswith(".xlsx")
 
 
-def lowest_lines(lines: DataFrame, depth: int, block_size: int = 1 << 16) -> DataFrame:
-    """(source_file, row_no) of each file's ``depth`` lowest distinct line numbers.
+def top_lines(report_cells: DataFrame, depth: int = HEADER_SCAN_DEPTH) -> DataFrame:
+    """Each delivery's lines with its ``depth`` lowest distinct line numbers.
 
-    Line numbers are cut into blocks; a window over the per-block counts (one
-    row per block) finds the blocks that hold the lowest lines, and ranking runs
-    inside those blocks only, so a very long file never sorts in one task.
+    Spark applies a rank that is only held against a limit before it shuffles, so
+    no more than these lines leave the tasks that read them.
     """
-    ids = lines.select("source_file", "row_no").distinct().withColumn(
-        "_blk", F.floor(F.col("row_no") / F.lit(block_size)).cast("long"))
-    counts = ids.groupBy("source_file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("source_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).filter(
-        F.col("_before") < depth).drop("_n")
-    rank = F.col("_before") + F.row_number().over(Window.partitionBy("source_file", "_blk").orderBy("row_no"))
-    top = ids.join(blocks, ["source_file", "_blk"]).withColumn("_r", rank)
-    return top.filter(F.col("_r") <= depth).select("source_file", "row_no")
+    place = F.dense_rank().over(Window.partitionBy("source_file", "received_at").orderBy("row_no"))
+    return report_cells.withColumn("_place", place).filter(F.col("_place") <= depth).drop("_place")
 
 
-def header_rows(lines: DataFrame, scan_depth: int = HEADER_SCAN_DEPTH) -> DataFrame:
-    """One row per file: header_row_no and header_cells.
+def is_report_header(cells: Column) -> Column:
+    """Whether a line's normalised cells hold facility_name and reporting_entity or state."""
+    names = F.transform(cells, normalize_header)
+    return F.array_contains(names, "facility_name") & (F.array_contains(names, "reporting_entity") | F.array_contains(names, "state"))
+
+
+def header_rows(report_cells: DataFrame, scan_depth: int = HEADER_SCAN_DEPTH) -> DataFrame:
+    """One row per file: received_at of its latest delivery, header_row_no and header_cells (null without a header).
 
     A delimited file's header is line 0.  A workbook's header is the first of its
-    ``scan_depth`` lowest-numbered lines whose normalised cells hold
-    facility_name and reporting_entity or state, else its lowest line.
+    ``scan_depth`` lowest-numbered lines whose cells are those of a report header,
+    else its lowest line.  Takes one scan.
     """
-    csv_heads = lines.filter(~is_workbook() & (F.col("row_no") == 0)).select(
-        "source_file", F.col("row_no").alias("header_row_no"))
-    top = lines.join(lowest_lines(lines.filter(is_workbook()), scan_depth), ["source_file", "row_no"], "left_semi")
-    names = F.transform("cells", normalize_header)
-    qualifies = F.array_contains(names, "facility_name") & (
-        F.array_contains(names, "reporting_entity") | F.array_contains(names, "state"))
-    wb_heads = top.groupBy("source_file").agg(
-        F.coalesce(F.min(F.when(qualifies, F.col("row_no"))), F.min("row_no")).alias("header_row_no"))
-    heads = csv_heads.distinct().unionByName(wb_heads)
-    cells = lines.join(heads.withColumnRenamed("header_row_no", "row_no"), ["source_file", "row_no"], "left_semi")
-    header_cells = cells.groupBy("source_file").agg(F.first("cells").alias("header_cells"))
-    return heads.join(header_cells, "source_file", "left")
+    found = F.coalesce(is_report_header(F.col("cells")), F.lit(False))
+    order = F.when(is_workbook(), F.struct(~found, "row_no")).when(F.col("row_no") == 0, F.struct(F.lit(False), "row_no"))
+    deliveries = top_lines(report_cells, scan_depth).groupBy("source_file", "received_at").agg(
+        F.min_by(F.struct("row_no", "cells"), order).alias("head"))
+    latest = deliveries.groupBy("source_file").agg(F.max(F.struct("received_at", "head")).alias("last"))
+    return latest.select("source_file", "last.received_at", F.col("last.head.row_no").alias("header_row_no"),
+                         F.col("last.head.cells").alias("header_cells"))
 
 
 def header_names(headers: DataFrame) -> DataFrame:
@@ -100,21 +93,26 @@ def column_mapping(headers: DataFrame) -> DataFrame:
 
 
 def position_table(headers: DataFrame) -> DataFrame:
-    """One row per file with header_row_no and a p_<column> position per canonical column."""
-    mapping = column_mapping(headers)
-    wide = mapping.groupBy("source_file").pivot("column_name", list(vocab.REPORT_COLUMNS)).agg(
-        F.first("position"))
-    for c in vocab.REPORT_COLUMNS:
-        wide = wide.withColumnRenamed(c, f"p_{c}")
-    return headers.select("source_file", "header_row_no").join(wide, "source_file", "left")
+    """headers with a p_<column> cell position per canonical column, null where a file lacks it, instead of header_cells.
+
+    Chosen as by ``column_mapping``, from the header alone.
+    """
+    names = headers.withColumn("_names", F.transform("header_cells", normalize_header))
+
+    def position(column: str) -> Column:
+        known = [column, *vocab.REPORT_COLUMN_ALIASES.get(column, ())]
+        return F.coalesce(*[F.nullif(F.array_position("_names", name), F.lit(0)) for name in known]) - 1
+
+    return names.select("source_file", "received_at", "header_row_no",
+                        *[position(c).cast("int").alias(f"p_{c}") for c in vocab.REPORT_COLUMNS])
 
 
-def data_lines(lines: DataFrame, positions: DataFrame) -> DataFrame:
-    """Lines below each file's header, with raw_<column> cells picked by position.
+def data_lines(report_cells: DataFrame, positions: DataFrame) -> DataFrame:
+    """Lines of each file's latest delivery below its header, with raw_<column> cells picked by position.
 
     A line shorter than a position, or a column the file lacks, gives null.
     """
-    j = lines.join(positions, "source_file").filter(F.col("row_no") > F.col("header_row_no"))
+    j = report_cells.join(positions, ["source_file", "received_at"]).filter(F.col("row_no") > F.col("header_row_no"))
     picked = [F.get(F.col("cells"), F.col(f"p_{c}")).alias(f"raw_{c}") for c in vocab.REPORT_COLUMNS]
     keep = [F.col(f"p_{c}") for c in vocab.REPORT_COLUMNS]
     return j.select("source_file", "row_no", "received_at", *picked, *keep)
@@ -122,9 +120,9 @@ def data_lines(lines: DataFrame, positions: DataFrame) -> DataFrame:
 
 def report_header_detect(report_cells: DataFrame) -> DataFrame:
     """Per file: header_row_no, header_width and the number of distinct data lines."""
-    lines = latest_delivery(report_cells)
-    heads = header_rows(lines)
-    below = lines.join(heads.select("source_file", "header_row_no"), "source_file").filter(
+    heads = header_rows(report_cells).filter(F.col("header_row_no").isNotNull())
+    below = report_cells.select("source_file", "received_at", "row_no").join(
+        heads.select("source_file", "received_at", "header_row_no"), ["source_file", "received_at"]).filter(
         F.col("row_no") > F.col("header_row_no"))
     counts = below.groupBy("source_file").agg(F.count_distinct("row_no").alias("data_lines"))
     return heads.join(counts, "source_file", "left").select(
@@ -137,10 +135,10 @@ def report_header_detect(report_cells: DataFrame) -> DataFrame:
 
 def report_header_names(report_cells: DataFrame) -> DataFrame:
     """Distinct raw header cell texts with their snake-case names."""
-    heads = header_rows(latest_delivery(report_cells))
+    heads = header_rows(report_cells)
     return (header_names(heads).filter(F.col("raw_header").isNotNull())
             .select("raw_header", "header_name").distinct())
 
 
 def report_column_mapping(report_cells: DataFrame) -> DataFrame:
-    return column_mapping(header_rows(latest_delivery(report_cells)))
+    return column_mapping(header_rows(report_cells))

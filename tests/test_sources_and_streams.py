@@ -85,10 +85,23 @@ def test_geocode_cache_keeps_newest_hit(spark, tmp_path):
     assert [(r["query"], r["hit"], r["latitude"], r["longitude"]) for r in rows] == [("q1", True, -33.1, 151.2)]
 
 
-def test_lowest_lines_across_blocks(spark):
-    from gridledger.sources.report_files import lowest_lines
+def test_lowest_lines_of_each_delivery(spark):
+    from gridledger.sources.report_files import top_lines
 
     rows = [("a", n) for n in (5, 0, 3, 3, 100, 7, 1)] + [("b", n) for n in (40, 41)]
-    df = spark.createDataFrame(rows, "source_file string, row_no long")
-    got = sorted(tuple(r) for r in lowest_lines(df, 3, block_size=2).collect())
-    assert got == [("a", 0), ("a", 1), ("a", 3), ("b", 40), ("b", 41)]
+    df = spark.createDataFrame([(*r, 1) for r in rows], "source_file string, row_no long, received_at int")
+    found = top_lines(df, 3)
+    assert sorted({(r.source_file, r.row_no) for r in found.collect()}) == [("a", 0), ("a", 1), ("a", 3), ("b", 40), ("b", 41)]
+
+
+def test_header_is_that_of_the_latest_delivery(spark):
+    from gridledger.sources import report_files
+
+    # made-up files: re-delivered with a new order, a title above a workbook's header, no line 0, no header at all
+    lines = [("a.csv", 0, ["State", "Facility name"], 1), ("a.csv", 1, ["NSW", "Old"], 1), ("a.csv", 0, ["Facility name", "State"], 2),
+             ("a.csv", 0, ["Facility name", "State"], 2), ("b.xlsx", 2, ["Title"], 1), ("b.xlsx", 7, ["x", "Facility name", "Controlling corporation", "State"], 1),
+             ("c.csv", 3, ["Facility name", "State"], 1), ("d.xlsx", 4, ["nothing"], 1), ("d.xlsx", 5, None, 1)]
+    cells = spark.createDataFrame(lines, "source_file string, row_no long, cells array<string>, received_at int")
+    found = {r.source_file: r for r in report_files.position_table(report_files.header_rows(cells)).collect()}
+    assert {f: (r.received_at, r.header_row_no, r.p_facility_name, r.p_state, r.p_reporting_entity) for f, r in found.items()} == {
+        "a.csv": (2, 0, 0, 1, None), "b.xlsx": (1, 7, 1, 3, 2), "c.csv": (1, None, None, None, None), "d.xlsx": (1, 4, None, None, None)}
