@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import random
 
 import pytest
 
@@ -10,14 +13,41 @@ from gridledger.sources import delimited
 from gridledger.streaming import geocode_cache, reports
 
 
-def test_decode_first_order():
-    assert delimited.decode_first("abc".encode("utf-8")) == ("abc", "utf-8")
-    assert delimited.decode_first(b"\xef\xbb\xbfabc") == ("\ufeffabc", "utf-8")
-    assert delimited.decode_first(b"\xef\xbb\xbfabc", ("utf-8-sig", "cp1252")) == ("abc", "utf-8-sig")
-    assert delimited.decode_first("café – x".encode("cp1252")) == ("café – x", "cp1252")
-    assert delimited.decode_first(b"\x81abc") == ("\x81abc", "latin-1")
-    with pytest.raises(UnicodeDecodeError):
-        delimited.decode_first(b"\xff", ("utf-8",))
+def _read(spark, folder, files, encodings=delimited.ENCODINGS):
+    folder.mkdir()
+    for name, data in files.items():
+        (folder / f"{name}.csv").write_bytes(data)
+    return delimited.read_delimited_files(spark, str(folder), encodings=encodings)
+
+
+def test_first_encoding_that_decodes(spark, tmp_path):
+    files = {"a": b"abc", "b": b"\xef\xbb\xbfabc\n", "c": "café – x".encode("cp1252"), "d": b"plain\n\x81abc"}
+    found = {(r.source_file, r.row_no): (r.cells, r.encoding) for r in _read(spark, tmp_path / "x", files).collect()}
+    assert found == {("a.csv", 0): (["abc"], "utf-8"), ("b.csv", 0): (["\ufeffabc"], "utf-8"), ("c.csv", 0): (["café – x"], "cp1252"),
+                     ("d.csv", 0): (["plain"], "latin-1"), ("d.csv", 1): (["\x81abc"], "latin-1")}
+    marked = _read(spark, tmp_path / "y", {"b": files["b"]}, ("utf-8-sig", "cp1252")).collect()
+    assert [(r.cells, r.encoding) for r in marked] == [(["abc"], "utf-8-sig")]
+    with pytest.raises(Exception, match="no encoding in the list decodes f.csv"):
+        _read(spark, tmp_path / "z", {"f": b"\xff"}, ("utf-8",)).collect()
+
+
+def test_files_are_split_inside_quotes(spark, tmp_path):
+    # made-up records whose quoted cells hold line breaks, quotes and commas, read in ranges of a few bytes
+    draw = random.Random(1)
+    rows = [["".join(draw.choices('ab,"\né', k=draw.randint(0, 40))) for _ in range(3)] for _ in range(199)]
+    rows.insert(0, ["x", "y", "z"])
+    text = io.StringIO(newline="")
+    csv.writer(text, lineterminator="\n").writerows(rows)
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        lines = _read(spark, tmp_path / "x", {"a": text.getvalue().encode(), "b": b"\xef\xbb\xbf" + text.getvalue().encode() + b"last"})
+        assert lines.select("row_no").distinct().count() == 201
+        found = {(r.source_file, r.row_no): r.cells for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+    assert [found.pop(("a.csv", n)) for n in range(200)] == rows
+    assert [found.pop(("b.csv", n)) for n in range(201)] == [["\ufeffx", "y", "z"], *rows[1:], ["last"]] and not found
 
 
 def test_read_and_split_cells(spark, tmp_path):
