@@ -92,8 +92,8 @@ def clean_and_integrate(spark: SparkSession, tables_path: str, out: Outputs,
     db, root = out.curated_db, out.root
     quarantined = sinks.write_table(cleaning.quarantined_report_files(cells), db, "report_quarantine", root)
     if verbose:
-        for r in quarantined.collect():
-            print(f"quarantined report file: {r['source_file']}")
+        print(f"quarantined report files: {quarantined.count()}")
+        quarantined.show(20, truncate=False)
     in_range = F.col("reporting_year_start").between(start_year, end_year - 1)
     reports = sinks.write_table(data.reports.filter(in_range) if chosen else data.reports, db, "nger_facilities", root)
     stations = sinks.write_table(data.stations, db, "cer_power_stations", root)
@@ -168,8 +168,8 @@ def geocode_facilities(spark: SparkSession, tables_path: str, out: Outputs,
     # Second namespace: the five other curated tables, plus the geocoded rows in place of the consolidated ones.
     for n in ("nger_facilities", "cer_power_stations", "abs_state_measures", "abs_measure_coverage",
               "integrated_state_year"):
-        sinks.write_table(spark.table(f"{db}.{n}"), out.geocoded_db, n, root)
-    sinks.write_table(geocoded, out.geocoded_db, "consolidated_facility_year", root)
+        sinks.publish_table(spark, (db, n), (out.geocoded_db, n))
+    sinks.publish_table(spark, (db, "facility_geocoded"), (out.geocoded_db, "consolidated_facility_year"))
     return resolved
 
 
