@@ -1,7 +1,8 @@
 """Chat records of different layouts brought into canonical turns and formatted for training.
 
-A record is a VARIANT.  The known field paths that it has are hashed into a
-fingerprint, which selects a declarative mapping to turns of (role, text).  The
+A record is a VARIANT.  The known field paths under which it holds a value are hashed
+into a fingerprint, which selects a declarative mapping to turns of (role, text): the
+first layout that finds all its paths.  Any other fields make no difference.  The
 template marks turns with control strings and escapes those inside roles and
 texts, so the turns can be read back from the formatted text.
 """
@@ -20,54 +21,62 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
 @dataclass(frozen=True)
 class Layout:
-    """Field paths that mark a layout, further ones it may have, and SQL that makes turns of ``record``."""
+    """Field paths that a layout needs, and SQL that makes turns of ``record``."""
     name: str
     paths: tuple[str, ...]
     turns: str
-    optional: tuple[str, ...] = ()
 
 
-def _listed(name: str, items: str, role: str, text: str, roles: str = "t.{role}") -> Layout:
-    kind = f"array<struct<`{role}`: string, `{text}`: string>>"
-    turns = f"transform(try_variant_get(record, '$.{items}', '{kind}'), t -> struct({roles.format(role=f'`{role}`')} as role, t.`{text}` as text))"
-    return Layout(name, (f"$.{items}",), turns, (f"$.{items}[0].{role}", f"$.{items}[0].{text}"))
+def _text(value: str, path: str = "$") -> str:
+    """A text, or the texts of a list of parts together."""
+    parts = f"try_variant_get({value}, '{path}', 'array<struct<text: string>>')"
+    return f"coalesce(array_join({parts}.text, ''), try_variant_get({value}, '{path}', 'string'))"
 
 
-def _text(path: str) -> str:
-    return f"try_variant_get(record, '$.{path}', 'string')"
+def _listed(items: str, role: str, text: str, roles: str = "t.{role}") -> str:
+    kind = f"array<struct<`{role}`: string, `{text}`: variant>>"
+    return (f"transform(try_variant_get(record, '$.{items}', '{kind}'), "
+            f"t -> struct({roles.format(role=f'`{role}`')} as role, {_text(f't.`{text}`')} as text))")
 
 
 def _answered(question: str, answer: str) -> str:
-    return f"array(struct('user' as role, {question} as text), struct('assistant' as role, {_text(answer)} as text))"
+    return f"array(struct('user' as role, {question} as text), struct('assistant' as role, {_text('record', f'$.{answer}')} as text))"
 
 
 LAYOUTS = [
-    _listed("turns", "turns", "role", "text"),
-    _listed("messages", "messages", "role", "content"),
-    _listed("conversations", "conversations", "from", "value",
-            "case t.{role} when 'human' then 'user' when 'gpt' then 'assistant' else t.{role} end"),
-    Layout("prompt", ("$.prompt", "$.completion"), _answered(_text("prompt"), "completion")),
-    Layout("question", ("$.prompt", "$.response"), _answered(_text("prompt"), "response")),
-    Layout("instruction", ("$.instruction", "$.output"),
-           _answered(f"concat_ws('\\n', {_text('instruction')}, nullif({_text('input')}, ''))", "output"), ("$.input",)),
+    Layout("turns", ("$.turns",), _listed("turns", "role", "text")),
+    Layout("messages", ("$.messages",), _listed("messages", "role", "content")),
+    Layout("conversations", ("$.conversations",), _listed(
+        "conversations", "from", "value", "case t.{role} when 'human' then 'user' when 'gpt' then 'assistant' else t.{role} end")),
+    Layout("prompt messages", ("$.prompt[0].role", "$.completion[0].role"),
+           f"concat({_listed('prompt', 'role', 'content')}, {_listed('completion', 'role', 'content')})"),
+    Layout("prompt", ("$.prompt", "$.completion"), _answered(_text("record", "$.prompt"), "completion")),
+    Layout("question", ("$.prompt", "$.response"), _answered(_text("record", "$.prompt"), "response")),
+    Layout("instruction", ("$.instruction", "$.output"), _answered(
+        f"concat_ws('\\n', {_text('record', '$.instruction')}, nullif({_text('record', '$.input')}, ''))", "output")),
 ]
-PATHS = sorted({p for layout in LAYOUTS for p in layout.paths + layout.optional})
+PATHS = sorted({p for layout in LAYOUTS for p in layout.paths})
 
 
 def _hash(paths) -> int:
-    value = xxh64_intdigest("\n".join(sorted(paths)), 42)
+    value = xxh64_intdigest("\n".join(paths), 42)
     return value - (1 << 64) if value >> 63 else value
 
 
-def _prints(layout: Layout) -> list[int]:
-    """Fingerprints of the layout with any of its optional paths."""
-    some = chain.from_iterable(combinations(layout.optional, n) for n in range(len(layout.optional) + 1))
-    return [_hash(layout.paths + more) for more in some]
+def _prints() -> dict[str, list[int]]:
+    """For each layout, the fingerprints that select it."""
+    found: dict[str, list[int]] = {layout.name: [] for layout in LAYOUTS}
+    for paths in chain.from_iterable(combinations(PATHS, n) for n in range(len(PATHS) + 1)):
+        fitting = next((layout.name for layout in LAYOUTS if set(layout.paths) <= set(paths)), None)
+        if fitting:
+            found[fitting].append(_hash(paths))
+    return found
 
 
 def fingerprint(record: Column) -> Column:
-    """Hash of the known field paths that a record has; other fields make no difference."""
-    there = [F.when(F.try_variant_get(record, p, "variant").isNotNull(), F.lit(p)) for p in PATHS]
+    """Hash of the known field paths under which a record holds a value; a JSON null is none."""
+    values = [F.try_variant_get(record, p, "variant") for p in PATHS]
+    there = [F.when(v.isNotNull() & ~F.is_variant_null(v), F.lit(p)) for p, v in zip(PATHS, values)]
     return F.xxhash64(F.concat_ws("\n", *there))
 
 
@@ -89,9 +98,9 @@ def format_chats(records: DataFrame) -> DataFrame:
     of no known layout gets nulls, one without turns an empty text.
     """
     rows = records.withColumn("layout", fingerprint(F.col("record")))
-    turns, name = F.lit(None), F.lit(None)
+    turns, name, prints = F.lit(None), F.lit(None), _prints()
     for layout in LAYOUTS:
-        chosen = F.col("layout").isin(_prints(layout))
+        chosen = F.col("layout").isin(prints[layout.name])
         turns, name = F.when(chosen, F.expr(layout.turns)).otherwise(turns), F.when(chosen, layout.name).otherwise(name)
 
     def segment(text: Column, loss: Column) -> Column:

@@ -77,13 +77,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     found = _let(F.array_remove(F.split(spaced, " "), ""), lambda words: F.struct(
         F.size(words).alias("n_words"), _repeated_words(words).alias("n_repeat_words")))
     statistics = {
-        "n_words": F.col("found.n_words"),
+        "n_words": F.col("words.n_words"),
         "word_chars": F.length(F.replace(spaced, F.lit(" "), F.lit(""))),
         "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
         "n_dup_lines": _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
-        "n_repeat_words": F.col("found.n_repeat_words")}
-    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in {*statistics, "found"}], found.alias("found"))
-    return rows.withColumns({name: value.cast("long") for name, value in statistics.items()}).drop("found")
+        "n_repeat_words": F.col("words.n_repeat_words")}
+    kept = [c for c in docs.columns if c not in statistics]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col("text"), found.alias("words"))
+    return rows.select(*[F.col(f"row.`{c}`") for c in kept], *[value.cast("long").alias(name) for name, value in statistics.items()])
 
 
 def order_rules(measured: DataFrame, rules: Mapping[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:

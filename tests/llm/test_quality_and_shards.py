@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def test_rules(make_docs, odd_rows):
     assert all(r.kept == (not r.base_failed and r.failed_rule is None) for r in found)
 
 
+def test_statistics_keep_every_other_column(spark):
+    docs = spark.createDataFrame([(1, "a b", "f", "w", 9)], "doc_id long, text string, found string, words string, n_words int")
+    assert quality_rules.text_statistics(docs).select("found", "words", "n_words").first() == ("f", "w", 2)
+
+
 def test_shards_are_even_and_gapless(make_docs, odd_rows):
     rows = [(n, f"text {n % 50} " * (n % 7)) for n in range(600)] + [(n, "a copy of one text") for n in range(600, 900)] + odd_rows
     found = sharding.assign_shards(make_docs(rows), 6).collect()
@@ -84,11 +90,25 @@ def test_layouts_become_the_same_turns(spark):
     # made-up records
     records = ['{"messages":[{"role":"user","content":"q"},{"role":"assistant","content":"a"}],"id":3}',
                '{"conversations":[{"from":"human","value":"q"},{"from":"gpt","value":"a"}]}',
-               '{"prompt":"q","completion":"a"}', '{"prompt":"q","response":"a"}', '{"instruction":"q","input":"","output":"a"}']
+               '{"prompt":"q","completion":"a"}', '{"prompt":"q","response":"a"}', '{"instruction":"q","input":"","output":"a"}',
+               '{"prompt":"x","prompt_id":"1","messages":[{"role":"user","content":"q"},{"role":"assistant","content":"a"}]}',
+               '{"instruction":"q","input":null,"output":"a","prompt":"x"}', '{"messages":null,"prompt":"q","completion":"a"}',
+               '{"prompt":[{"role":"user","content":"q"}],"completion":[{"role":"assistant","content":"a"}]}',
+               '{"messages":[{"role":"user","content":[{"type":"text","text":"q"}]},{"role":"assistant","content":[{"type":"text","text":"a"}]}]}']
     rows = spark.createDataFrame([(r,) for r in [*records, '{"other":1}', None]], "json string").select(F.parse_json("json").alias("record"))
     found = chat.format_chats(rows).select("layout", "formatted", chat.read_turns(F.col("formatted")).alias("turns")).collect()
-    assert [[tuple(t) for t in r.turns] for r in found[:5]] == [[("user", "q"), ("assistant", "a")]] * 5
-    assert len({r.formatted for r in found[:5]}) == 1 and [tuple(r) for r in found[5:]] == [(None, None, None)] * 2
+    assert [[tuple(t) for t in r.turns] for r in found[:10]] == [[("user", "q"), ("assistant", "a")]] * 10
+    assert len({r.formatted for r in found[:10]}) == 1 and [tuple(r) for r in found[10:]] == [(None, None, None)] * 2
+
+
+def test_chat_digests(spark):
+    # made-up turns
+    turns = [(1, 0, "user", "<|end|> q"), (1, 1, "assistant", "a\\b é"), (1, 2, "user", None), (1, 3, "assistant", "c")]
+    rows = spark.createDataFrame([turns[k] for k in (2, 0, 3, 1)], "conv_id long, turn int, role string, text string")
+    found = queries.chat_digests(rows).first()
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    assert (found.conv_id, found.n_turns, found.loss_chars) == (1, 4, 6)
+    assert found.turns_sha256 == digest("".join(f"{r}\n{t or ''}\n" for _, _, r, t in turns)) and found.loss_sha256 == digest("a\\b éc")
 
 
 def test_control_strings_survive(spark):
