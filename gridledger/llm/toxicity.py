@@ -1,13 +1,16 @@
 """Toxicity of texts from their nearest labelled examples.
 
-Texts are compared by the cosine of TF-IDF vectors.  A vector has one weight for
-each telling stem, those that stand in toxic examples more often than chance
-explains, and one for all other words together, so a single telling word weighs
-less in a long text.  Examples lie in an inverted index in blocks, with each
-stem's greatest weight per block: a search takes blocks in the order of the
-greatest cosine that they can hold and ends once that falls below what it has
-found, which leaves the result exact.  The nearest examples vote, the nearer the
-heavier, and are returned as evidence.
+Texts are compared by the cosine of TF-IDF vectors over whole words, every word
+of the examples included.  A word's weight is its inverse document frequency
+times how surely the examples tell that it goes with one label (the root of its
+log-likelihood ratio), so a few telling words are not drowned in a long text.  A
+word that no example holds tells nothing and weighs nothing.
+
+Examples lie in an inverted index whose posting lists are cut into blocks of
+examples, with each word's greatest weight per block.  A search takes the blocks
+that can hold the greatest cosines first and then only those that can still beat
+what it has found, which leaves the result exact.  The nearest examples vote, the
+nearer the heavier, and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -23,122 +26,156 @@ from gridledger.llm.labelled import labelled_sample
 from gridledger.llm.texts import extended, map_slices, utf8
 
 EXAMPLES = 4000  # labelled rows to learn from, at most
-STEMS = 64
-STEM_BYTES = 6
 NEIGHBOURS = 15
 EVIDENCE = 3
-_BLOCK = 64
+_BLOCK = 128
+_FIRST_BLOCKS = 2
 # ASCII letters in lower case, anything else in ASCII a space
 _LETTERS = bytes(b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256))
 
 
-def stems(text: bytes) -> Counter[bytes]:
-    return Counter([w[:STEM_BYTES] for w in text.translate(_LETTERS).split()])
+def words(text: bytes) -> Counter[bytes]:
+    return Counter(text.translate(_LETTERS).split())
+
+
+def relevance(there: np.ndarray, toxic: np.ndarray, examples: int, toxic_examples: int) -> np.ndarray:
+    """Root of the log-likelihood ratio between a word's presence and the label, per word.
+
+    there and toxic count the examples, and the toxic ones, that hold the word.
+    """
+    share = toxic_examples / max(examples, 1)
+    seen = [toxic, there - toxic, toxic_examples - toxic, examples - toxic_examples - there + toxic]
+    expected = [there * share, there * (1 - share), (examples - there) * share, (examples - there) * (1 - share)]
+    ratio = sum(s * np.log(np.maximum(s, 1) / np.where(s > 0, e, 1)) for s, e in zip(seen, expected))
+    return np.sqrt(np.maximum(2 * ratio, 0))
+
+
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges from starts to ends, one range after another."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 class ExampleIndex:
-    """Labelled vectors by block and stem."""
+    """Posting lists of the labelled examples, by word and block.
+
+    ``weights`` maps each word to its weight; an example is (doc_id, counts by
+    word, label).
+    """
 
     def __init__(self, weights: dict[bytes, float], examples: list[tuple]) -> None:
-        self.place = {s: i for i, s in enumerate(weights)}
-        self.idf = np.array(list(weights.values()))
+        self.place = {w: n for n, w in enumerate(weights)}
+        self.weights = np.array(list(weights.values()), float)
         vectors = [self.vector(counts) for _, counts, _ in examples]
-        order = sorted(range(len(examples)), key=lambda n: vectors[n].tolist(), reverse=True)  # like ones share a block
-        self.ids, self.labels = [examples[n][0] for n in order], np.array([examples[n][2] for n in order], float)
-        self.postings = np.array([vectors[n] for n in order]).reshape(len(order), len(weights) + 1).T.copy()
-        starts = np.arange(0, len(order), _BLOCK)
-        self.greatest = np.maximum.reduceat(self.postings, starts, axis=1) if len(order) else self.postings
-        self.known: dict[bytes, tuple] = {}
-
-    def vector(self, counts: dict[bytes, int]) -> np.ndarray:
-        found = np.zeros(len(self.place) + 1)
-        told = [(self.place[s], c) for s, c in counts.items() if s in self.place]
-        for at, count in told:
-            found[at] = (1 + np.log(count)) * self.idf[at]
-        found[-1] = np.log1p(sum(counts.values()) - sum(c for _, c in told))
-        return found / (np.linalg.norm(found) or 1)
-
-    def nearest(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # examples with the same heaviest word share a block, which keeps the blocks' greatest weights telling
+        heaviest = [(int(at[value.argmax()]), float(value.max())) if len(at) else (-1, 0.0) for at, value in vectors]
+        order = sorted(range(len(examples)), key=heaviest.__getitem__)
+        self.ids = [examples[n][0] for n in order]
+        self.labels = np.array([examples[n][2] for n in order], float)
+
+        empty = [np.empty(0, int)]
+        word = np.concatenate([vectors[n][0] for n in order] or empty)
+        value = np.concatenate([vectors[n][1] for n in order] or empty)
+        example = np.repeat(np.arange(len(order)), [len(vectors[n][0]) for n in order])
+        by_word = np.argsort(word, kind="stable")
+        word, self.value, self.example = word[by_word], value[by_word], example[by_word]
+        block = self.example // _BLOCK
+        begins = np.flatnonzero(np.diff(word, prepend=-1) | np.diff(block, prepend=-1))
+        self.part_start = np.append(begins, len(word))
+        self.part_block = block[begins]
+        self.part_greatest = np.maximum.reduceat(self.value, begins) if len(begins) else self.value
+        self.word_start = np.searchsorted(word[begins], np.arange(len(weights) + 1))
+
+    def vector(self, counts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Places of a text's known words, and their weights scaled to length one."""
+        known = [(self.place[w], c) for w, c in counts.items() if w in self.place]
+        at, count = np.array(known, int).reshape(-1, 2).T
+        value = (1 + np.log(count)) * self.weights[at]
+        return at, value / (np.sqrt(value @ value) or 1)
+
+    def _cosines(self, parts: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        start, end = self.part_start[parts], self.part_start[parts + 1]
+        postings = _spans(start, end)
+        return np.bincount(self.example[postings], np.repeat(weight, end - start) * self.value[postings], len(self.ids))
+
+    def nearest(self, at: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The NEIGHBOURS examples of greatest cosine and any that tie with the last, and their cosines."""
-        used = np.flatnonzero(query)
-        bounds = query[used] @ self.greatest[used]
-        at, cosines, least = np.empty(0, int), np.empty(0), -1.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] < least - 1e-9:
-                break
-            part = slice(block * _BLOCK, (block + 1) * _BLOCK)
-            more = query[used] @ self.postings[used, part]
-            at = np.concatenate([at, np.arange(part.start, part.start + len(more))])
-            cosines = np.concatenate([cosines, more])
-            if len(cosines) >= NEIGHBOURS:
-                least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
-                at, cosines = at[cosines >= least - 1e-9], cosines[cosines >= least - 1e-9]
-        order = np.lexsort([at, -cosines])
-        return at[order], cosines[order]
+        start, end = self.word_start[at], self.word_start[at + 1]
+        parts, weight = _spans(start, end), np.repeat(value, end - start)
+        block = self.part_block[parts]
+        bounds = np.bincount(block, weight * self.part_greatest[parts], -(-len(self.ids) // _BLOCK))
+        chosen = np.zeros(len(bounds), bool)
+        chosen[np.argsort(-bounds, kind="stable")[:_FIRST_BLOCKS]] = True
+        cosines = self._cosines(parts[chosen[block]], weight[chosen[block]])
+
+        def least() -> float:
+            held = cosines[np.repeat(chosen, _BLOCK)[:len(cosines)]]
+            return np.partition(held, -NEIGHBOURS)[-NEIGHBOURS] - 1e-9 if len(held) > NEIGHBOURS else -1.0
+
+        more = ~chosen & (bounds >= least())
+        cosines += self._cosines(parts[more[block]], weight[more[block]])
+        chosen |= more
+        found = np.flatnonzero(np.repeat(chosen, _BLOCK)[:len(cosines)] & (cosines >= least()))
+        found = found[np.lexsort([found, -cosines[found]])]
+        return found, cosines[found]
 
     def score(self, text: bytes) -> tuple[float, list[dict]]:
         """The toxic share of the neighbours' votes, a neighbour counting by 1 / distance, and the first as evidence."""
         if not self.ids:
             return 0.5, []
-        query = self.vector(stems(text))
-        key = query.tobytes()
-        if key not in self.known:
-            if len(self.known) > 10_000:
-                self.known.clear()
-            at, cosines = self.nearest(query)
-            votes = 1 / (1.0001 - np.minimum(cosines, 1))
-            evidence = [{"doc_id": self.ids[n], "similarity": float(c), "toxic": int(self.labels[n])} for n, c in zip(at[:EVIDENCE], cosines)]
-            self.known[key] = min(float(votes @ self.labels[at] / votes.sum()), 1.0), evidence
-        return self.known[key]
-
-
-def _stem_counts(docs: DataFrame, kept: set[bytes] | None = None) -> DataFrame:
-    """(stem, label, documents): texts with each stem, by label where docs has one."""
-    labelled = "label" in docs.columns
+        at, cosines = self.nearest(*self.vector(words(text)))
+        votes = 1 / (1.0001 - np.minimum(cosines, 1))
+        evidence = [{"doc_id": self.ids[n], "similarity": float(c), "toxic": int(self.labels[n])} for n, c in zip(at[:EVIDENCE], cosines)]
+        return min(float(votes @ self.labels[at] / votes.sum()), 1.0), evidence
+
+
+def _document_frequencies(docs: DataFrame, place: dict[bytes, int]) -> np.ndarray:
+    """How many texts of docs hold each of the given words."""
+    shared = docs.sparkSession.sparkContext.broadcast(place)
 
     def count(batches):
-        found: Counter[tuple] = Counter()
+        known, found = shared.value, np.zeros(len(shared.value), np.int64)
         for batch in batches:
-            labels = batch.column("label").to_pylist() if labelled else [0] * batch.num_rows
-            for text, label in zip(batch.column("text"), labels):
-                there = stems((text.as_py() or "").encode()).keys()
-                found.update([(s, label) for s in (there if kept is None else there & kept)])
-        rows = [(s, label, n) for (s, label), n in found.items()]
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int32()),
-                                          pa.array([r[2] for r in rows], pa.int64())], ["stem", "label", "documents"])
+            for text in batch.column("text"):
+                there = [known[w] for w in set((text.as_py() or "").encode().translate(_LETTERS).split()) if w in known]
+                found[there] += 1
+        there = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(found[there])], ["word", "documents"])
 
-    counts = docs.select("text", *["label"] * labelled).mapInArrow(count, "stem binary, label int, documents long")
-    return counts.groupBy("stem", "label").agg(F.sum("documents").alias("documents"))
+    counts = docs.select("text").mapInArrow(count, "word long, documents long").groupBy("word").agg(F.sum("documents").alias("documents")).toArrow()
+    found = np.zeros(len(place), np.int64)
+    found[counts["word"].to_numpy()] = counts["documents"].to_numpy()
+    shared.unpersist()
+    return found
 
 
 def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
     """Index at most ``examples`` documents with a label in ``labels`` (doc_id, toxic).
 
-    Telling stems come from these examples, their document frequencies from all
-    of docs.
+    The words and what they tell come from these examples, their document
+    frequencies from all of docs.
     """
     sample = labelled_sample(docs, labels, "toxic", examples)
-    sizes = dict(sample.groupBy("label").count().collect())
-    toxic, total = sizes.get(1, 0), sum(sizes.values())
-    counts = _stem_counts(sample).groupBy("stem").agg(F.sum("documents").alias("there"), F.sum(F.col("documents") * F.col("label")).alias("toxic"))
-    expected = F.col("there") * (toxic / max(total, 1))
-    telling = counts.where((F.col("toxic") >= 3) & (F.col("toxic") > expected)).orderBy(
-        F.desc((F.col("toxic") - expected) ** 2 / expected), "stem").limit(STEMS)
-    chosen = sorted(bytes(r.stem) for r in telling.collect())
-    everywhere = {bytes(r.stem): r.documents for r in _stem_counts(docs.select("text"), set(chosen)).collect()}
-    size = docs.count()
-    weights = {s: 1 + float(np.log((1 + size) / (1 + everywhere.get(s, 0)))) for s in chosen}
-
-    def shorten(batches):  # an example's telling stems, and its other words as one
+
+    def count(batches):
         for batch in batches:
-            found = [stems(t) for t in utf8(batch.column("text"))]
-            kept = [{s: c for s, c in f.items() if s in weights} | {b"": sum(c for s, c in f.items() if s not in weights)} for f in found]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([list(k.items()) for k in kept], pa.map_(pa.binary(), pa.int64())),
-                                              batch.column("label")], ["doc_id", "stems", "label"])
+            found = [list(words(t).items()) for t in utf8(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.map_(pa.binary(), pa.int64())), batch.column("label")],
+                                             ["doc_id", "words", "label"])
 
     kind = sample.schema["doc_id"].dataType.simpleString()
-    rows = sample.mapInArrow(shorten, f"doc_id {kind}, stems map<binary, bigint>, label int").collect()
-    return ExampleIndex(weights, [(r.doc_id, {bytes(s): c for s, c in r.stems.items()}, r.label) for r in sorted(rows, key=lambda r: (r.doc_id, r.label))])
+    rows = sample.mapInArrow(count, f"doc_id {kind}, words map<binary, bigint>, label int").toArrow().to_pylist()
+    rows = sorted(((r["doc_id"], dict(r["words"]), r["label"]) for r in rows), key=lambda r: (r[0], r[2]))
+    there, toxic = Counter(), Counter()
+    for _, counts, label in rows:
+        there.update(counts.keys())
+        toxic.update(counts.keys() if label else ())
+    known = sorted(there)
+    frequencies = _document_frequencies(docs, {w: n for n, w in enumerate(known)})
+    telling = relevance(np.array([there[w] for w in known], float), np.array([toxic[w] for w in known], float),
+                        len(rows), sum(label for _, _, label in rows))
+    weights = (1 + np.log((1 + docs.count()) / (1 + frequencies))) * telling
+    return ExampleIndex(dict(zip(known, weights.tolist())), rows)
 
 
 def score(docs: DataFrame, index: ExampleIndex) -> DataFrame:

@@ -75,15 +75,28 @@ def test_a_score_depends_on_its_text_alone(odd_rows):
 
 def test_nearest_examples_are_exact():
     draw = np.random.default_rng(3)
-    weights = {bytes([97 + n]): 1.0 + n for n in range(8)}
-    counts = [{bytes([97 + n]): int(c) for n, c in enumerate(draw.integers(0, 3, 8)) if c} | {b"": 5} for _ in range(700)]
+    weights = {f"w{n}".encode(): float(w) for n, w in enumerate(draw.exponential(2, 300))}
+    counts = [{w: int(c) for w, c in zip(weights, draw.poisson(0.05, 300)) if c} | {b"unknown": 5} for _ in range(700)]
     index = toxicity.ExampleIndex(weights, [(n, c, n % 2) for n, c in enumerate(counts)])
-    for c in counts[:40]:
-        query = index.vector(c)
-        cosines = np.sort(query @ index.postings)[::-1]
-        at, found = index.nearest(query)
-        assert np.allclose(found[:toxicity.NEIGHBOURS], cosines[:toxicity.NEIGHBOURS])
-        assert len(at) == (cosines >= cosines[toxicity.NEIGHBOURS - 1] - 1e-9).sum()
+    assert sorted(index.ids) == list(range(700))
+
+    def cosine(a, b):
+        a, b = ({w: (1 + np.log(c)) * weights[w] for w, c in x.items() if w in weights} for x in (a, b))
+        lengths = np.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values()))
+        return sum(v * b.get(w, 0) for w, v in a.items()) / lengths if lengths else 0.0
+
+    for query in [*counts[:40], {b"unknown": 1}, {}]:
+        cosines = {n: cosine(query, c) for n, c in enumerate(counts)}
+        last = sorted(cosines.values())[-toxicity.NEIGHBOURS]
+        at, found = index.nearest(*index.vector(query))
+        assert np.allclose(found, [cosines[index.ids[n]] for n in at])
+        assert {index.ids[n] for n in at} == {n for n, c in cosines.items() if c >= last - 1e-9}
+
+
+def test_telling_words_weigh_most():
+    # of 100 examples 10 are toxic; words that stand in toxic ones only, in a tenth of all, and in none of the toxic
+    found = toxicity.relevance(np.array([10.0, 10.0, 90.0]), np.array([10.0, 1.0, 0.0]), 100, 10)
+    assert found[0] == found[2] > 8 and abs(found[1]) < 1e-6
 
 
 def test_layouts_become_the_same_turns(spark):
