@@ -9,8 +9,9 @@ word that no example holds tells nothing and weighs nothing.
 Examples lie in an inverted index whose posting lists are cut into blocks of
 examples, with each word's greatest weight per block.  A search takes the blocks
 that can hold the greatest cosines first and then only those that can still beat
-what it has found, which leaves the result exact.  The nearest examples vote, the
-nearer the heavier, and are returned as evidence.
+what it has found, which leaves the result exact.  The lists of common words name
+most examples, so they are kept as full rows and read for many texts at once.  The
+nearest examples vote, the nearer the heavier, and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ NEIGHBOURS = 15
 EVIDENCE = 3
 _BLOCK = 128
 _FIRST_BLOCKS = 2
+_COMMON = 1 / 16  # share of the examples from which a word's list is a full row
 # ASCII letters in lower case, anything else in ASCII a space
 _LETTERS = bytes(b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256))
 
@@ -77,6 +79,15 @@ class ExampleIndex:
         word = np.concatenate([vectors[n][0] for n in order] or empty)
         value = np.concatenate([vectors[n][1] for n in order] or empty)
         example = np.repeat(np.arange(len(order)), [len(vectors[n][0]) for n in order])
+
+        common = np.flatnonzero(np.bincount(word, minlength=len(weights)) > _COMMON * len(order))
+        self.row = np.full(len(weights), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(order)))
+        full = self.row[word] >= 0
+        self.rows[self.row[word[full]], example[full]] = value[full]
+
+        word, value, example = word[~full], value[~full], example[~full]
         by_word = np.argsort(word, kind="stable")
         word, self.value, self.example = word[by_word], value[by_word], example[by_word]
         block = self.example // _BLOCK
@@ -88,8 +99,8 @@ class ExampleIndex:
 
     def vector(self, counts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
         """Places of a text's known words, and their weights scaled to length one."""
-        known = [(self.place[w], c) for w, c in counts.items() if w in self.place]
-        at, count = np.array(known, int).reshape(-1, 2).T
+        known = [w for w in counts if w in self.place]
+        at, count = np.array([self.place[w] for w in known], int), np.array([counts[w] for w in known], float)
         value = (1 + np.log(count)) * self.weights[at]
         return at, value / (np.sqrt(value @ value) or 1)
 
@@ -98,35 +109,47 @@ class ExampleIndex:
         postings = _spans(start, end)
         return np.bincount(self.example[postings], np.repeat(weight, end - start) * self.value[postings], len(self.ids))
 
-    def nearest(self, at: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The NEIGHBOURS examples of greatest cosine and any that tie with the last, and their cosines."""
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the NEIGHBOURS examples of greatest cosine and any that tie with the last, and their cosines."""
+        common = np.zeros((len(vectors), len(self.rows)))
+        for n, (at, value) in enumerate(vectors):
+            full = self.row[at] >= 0
+            common[n, self.row[at[full]]] = value[full]
+        return [self._nearest(cosines, at[self.row[at] < 0], value[self.row[at] < 0]) for cosines, (at, value) in zip(common @ self.rows, vectors)]
+
+    def _nearest(self, cosines: np.ndarray, at: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, given what common words add to each cosine, and the other words."""
         start, end = self.word_start[at], self.word_start[at + 1]
         parts, weight = _spans(start, end), np.repeat(value, end - start)
         block = self.part_block[parts]
-        bounds = np.bincount(block, weight * self.part_greatest[parts], -(-len(self.ids) // _BLOCK))
+        bounds = np.maximum.reduceat(cosines, np.arange(0, len(cosines), _BLOCK))
+        bounds += np.bincount(block, weight * self.part_greatest[parts], len(bounds))
         chosen = np.zeros(len(bounds), bool)
         chosen[np.argsort(-bounds, kind="stable")[:_FIRST_BLOCKS]] = True
-        cosines = self._cosines(parts[chosen[block]], weight[chosen[block]])
+        cosines = cosines + self._cosines(parts[chosen[block]], weight[chosen[block]])
 
-        def least() -> float:
-            held = cosines[np.repeat(chosen, _BLOCK)[:len(cosines)]]
-            return np.partition(held, -NEIGHBOURS)[-NEIGHBOURS] - 1e-9 if len(held) > NEIGHBOURS else -1.0
+        def candidates() -> tuple[np.ndarray, float]:
+            held = np.flatnonzero(np.repeat(chosen, _BLOCK)[:len(cosines)])
+            return held, np.partition(cosines[held], -NEIGHBOURS)[-NEIGHBOURS] - 1e-9 if len(held) > NEIGHBOURS else -1.0
 
-        more = ~chosen & (bounds >= least())
+        more = ~chosen & (bounds >= candidates()[1])
         cosines += self._cosines(parts[more[block]], weight[more[block]])
         chosen |= more
-        found = np.flatnonzero(np.repeat(chosen, _BLOCK)[:len(cosines)] & (cosines >= least()))
+        held, least = candidates()
+        found = held[cosines[held] >= least]
         found = found[np.lexsort([found, -cosines[found]])]
         return found, cosines[found]
 
-    def score(self, text: bytes) -> tuple[float, list[dict]]:
-        """The toxic share of the neighbours' votes, a neighbour counting by 1 / distance, and the first as evidence."""
+    def score(self, texts: list[bytes]) -> list[tuple[float, list[dict]]]:
+        """For each text the toxic share of its neighbours' votes, one counting by 1 / distance, and the first as evidence."""
         if not self.ids:
-            return 0.5, []
-        at, cosines = self.nearest(*self.vector(words(text)))
-        votes = 1 / (1.0001 - np.minimum(cosines, 1))
-        evidence = [{"doc_id": self.ids[n], "similarity": float(c), "toxic": int(self.labels[n])} for n, c in zip(at[:EVIDENCE], cosines)]
-        return min(float(votes @ self.labels[at] / votes.sum()), 1.0), evidence
+            return [(0.5, [])] * len(texts)
+        scores = []
+        for at, cosines in self.nearest([self.vector(words(t)) for t in texts]):
+            votes = 1 / (1.0001 - np.minimum(cosines, 1))
+            evidence = [{"doc_id": self.ids[n], "similarity": float(c), "toxic": int(self.labels[n])} for n, c in zip(at[:EVIDENCE].tolist(), cosines)]
+            scores.append((min(float(votes @ self.labels[at] / votes.sum()), 1.0), evidence))
+        return scores
 
 
 def _document_frequencies(docs: DataFrame, place: dict[bytes, int]) -> np.ndarray:
@@ -191,7 +214,7 @@ def score(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 
     def prepare():
         def work(batch):
-            found = [shared.value.score(t) for t in utf8(batch.column("text"))]
+            found = shared.value.score(utf8(batch.column("text")))
             return dict(zip(batch.schema.names, batch.columns)) | {"score": [f[0] for f in found], "evidence": [f[1] for f in found]}
         return work
 

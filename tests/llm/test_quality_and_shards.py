@@ -76,7 +76,7 @@ def test_a_score_depends_on_its_text_alone(odd_rows):
 def test_nearest_examples_are_exact():
     draw = np.random.default_rng(3)
     weights = {f"w{n}".encode(): float(w) for n, w in enumerate(draw.exponential(2, 300))}
-    counts = [{w: int(c) for w, c in zip(weights, draw.poisson(0.05, 300)) if c} | {b"unknown": 5} for _ in range(700)]
+    counts = [{w: int(c) for w, c in zip(weights, draw.poisson(np.linspace(0.01, 0.12, 300))) if c} | {b"unknown": 5} for _ in range(700)]
     index = toxicity.ExampleIndex(weights, [(n, c, n % 2) for n, c in enumerate(counts)])
     assert sorted(index.ids) == list(range(700))
 
@@ -85,10 +85,10 @@ def test_nearest_examples_are_exact():
         lengths = np.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values()))
         return sum(v * b.get(w, 0) for w, v in a.items()) / lengths if lengths else 0.0
 
-    for query in [*counts[:40], {b"unknown": 1}, {}]:
+    texts = [*counts[:40], {b"unknown": 1}, {}]
+    for query, (at, found) in zip(texts, index.nearest([index.vector(c) for c in texts]), strict=True):
         cosines = {n: cosine(query, c) for n, c in enumerate(counts)}
         last = sorted(cosines.values())[-toxicity.NEIGHBOURS]
-        at, found = index.nearest(*index.vector(query))
         assert np.allclose(found, [cosines[index.ids[n]] for n in at])
         assert {index.ids[n] for n in at} == {n for n, c in cosines.items() if c >= last - 1e-9}
 
