@@ -12,11 +12,12 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger import vocab
-from gridledger.operators import cleaning, geocode, linkage, panel, warehouse
+from gridledger.operators import cleaning, geocode, linkage, panel, suggestions, warehouse
 from gridledger.plans import sinks
 from gridledger.plans.data import FacilityData, read_tables
 from gridledger.sources import web, workbooks
@@ -248,3 +249,25 @@ def list_inputs(spark: SparkSession, tables_path: str, out: Outputs, start_year:
     pages = FacilityData(spark, read_tables(spark, tables_path, ("web_pages", "input_pages")))
     listed = web.input_manifest(pages.table("web_pages"), pages.table("input_pages"), start_year, end_year)
     return web.require_complete(sinks.write_table(listed, out.curated_db, "input_manifest", out.root), "input_name")
+
+
+def score_match_reviews(spark: SparkSession, tables_path: str, out: Outputs, learn_before: str = "2026-01-01",
+                        verbose: bool = True) -> DataFrame:
+    """Score every pair in review by a model learnt from the verdicts given before a day.
+
+    The model is kept in models/site_pairs of the output folder, where
+    ``suggestions.score`` can use it for later pairs.  Verdicts from that day on
+    only measure the error, which is printed.
+    """
+    reviews = read_tables(spark, tables_path, ("match_reviews",))["match_reviews"]
+    early = F.col("reviewed_at") < F.lit(learn_before).cast("timestamp")
+    path = f"{out.root.rstrip('/')}/models/site_pairs"
+    suggestions.fit(suggestions.reviewed_pairs(reviews.filter(early))).write().save(path)
+    model = PipelineModel.load(path)
+    if verbose:
+        later = suggestions.pairs_to_score(reviews.filter(~early & F.col("verdict").isin("same", "different")))
+        if not later.isEmpty():
+            errors = suggestions.review_errors(suggestions.score(later, model))
+            print(f"later reviews: {errors['ranked_right']:.3f} of pairs ranked right, mean score off by {errors['mean_error']:.3f}")
+    scored = suggestions.score(suggestions.pairs_to_score(reviews), model)
+    return scored.select("review_id", F.col("score").alias("same_site_probability"))

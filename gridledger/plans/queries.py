@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import (
-    analytics, cleaning, components, geocode, linkage, portfolio, quality, restatements, spatial, suggestions, warehouse,
+    analytics, cleaning, components, geocode, linkage, ownership, portfolio, quality, restatements, similar_names, spatial,
+    suggestions, warehouse,
 )
 from gridledger.plans import jobs
 from gridledger.plans.data import FacilityData, read_tables
@@ -368,3 +369,20 @@ def station_match_scorer(spark: SparkSession, path: str) -> DataFrame:
                      keep=("reports",), numbered=False)
     linked = linkage.attach_candidates(d.reports, d.stations).withColumn("facility_match_status", linkage.match_status())
     return suggestions.station_suggestions(linked, d.stations, d.table("match_reviews"))
+
+
+def score_match_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """The probability that each pair in review is one site, learnt from verdicts before 2026."""
+    return jobs.score_match_reviews(spark, path, jobs.Outputs.for_session(spark, "reviews"))
+
+
+def similar_station_names(spark: SparkSession, path: str) -> DataFrame:
+    """Stations with the most similar names for each renewable facility without a validated station."""
+    d = FacilityData.from_path(spark, path, keep=("reports",), numbered=False)
+    linked = linkage.attach_candidates(d.reports, d.stations).withColumn("facility_match_status", linkage.match_status())
+    return similar_names.similar_station_names(linked, d.stations)
+
+
+def facility_operator_history(spark: SparkSession, path: str) -> DataFrame:
+    """Runs of years in which each reporting entity operated a facility."""
+    return ownership.facility_operator_history(_read_once(spark, path).reports)
