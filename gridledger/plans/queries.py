@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import (
-    analytics, cleaning, components, geocode, linkage, ownership, portfolio, quality, restatements, similar_names, spatial,
+    analytics, cleaning, components, geocode, linkage, ownership, portfolio, quality, reconciliation, restatements, similar_names, spatial,
     suggestions, warehouse,
 )
 from gridledger.plans import jobs
 from gridledger.plans.data import FacilityData, read_tables
+from gridledger.session import materialize
 from gridledger.sources import report_files, web
 
 
@@ -386,3 +387,11 @@ def similar_station_names(spark: SparkSession, path: str) -> DataFrame:
 def facility_operator_history(spark: SparkSession, path: str) -> DataFrame:
     """Runs of years in which each reporting entity operated a facility."""
     return ownership.facility_operator_history(_read_once(spark, path).reports)
+
+
+def reconcile_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    """Check that every report row is in the facility fact or has a reason not to be; raises otherwise."""
+    d = _data(spark, path)
+    found = materialize(reconciliation.reconcile_warehouse(d.reports, d.fact_nger, d.dashboard), "reconciled")
+    reconciliation.require_reconciled(found)
+    return found.drop("unexplained_rows", "repeated_rows")
