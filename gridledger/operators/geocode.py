@@ -75,6 +75,14 @@ def distinct_facilities(reports: DataFrame) -> DataFrame:
     return reports.select("facility_name", "state").filter(F.col("facility_name").isNotNull()).distinct()
 
 
+def facilities_with_stations(consolidated: DataFrame) -> DataFrame:
+    """distinct_facilities with station_name, the matched station of the latest period that has one (ties: least name)."""
+    year, name = F.col("reporting_year_end"), F.col("matched_power_station_name")
+    latest = F.struct(year.isNull().alias("undated"), (-year).alias("age"), name.alias("name"))
+    named = consolidated.filter(F.col("facility_name").isNotNull())
+    return named.groupBy("facility_name", "state").agg(F.min(F.when(name.isNotNull(), latest))["name"].alias("station_name"))
+
+
 def scrubbed_names(facilities: DataFrame) -> DataFrame:
     names = facilities.select("facility_name").distinct()
     return names.select("facility_name", scrub_place_name(F.col("facility_name")).alias("scrubbed"))
@@ -85,13 +93,7 @@ def full_state_name(state: F.Column) -> F.Column:
     return F.coalesce(F.try_element_at(m, F.lower(state)), state)
 
 
-def geocode_queries(facilities: DataFrame, matched_name_col: str | None = None) -> DataFrame:
-    """Ordered, distinct address queries per facility: (facility_name, state, query_rank, query).
-
-    Candidates: '<name>, <state>, Australia', '<scrubbed>, <state>, Australia',
-    '<scrubbed>, Australia'; an optional matched station name adds its own two
-    queries first.  Empty scrubs are skipped and repeats keep their first slot.
-    """
+def _address_queries(matched_name_col: str | None) -> F.Column:
     full = full_state_name(F.col("state"))
     s = scrub_place_name(F.col("facility_name"))
     s = F.when(s != "", s)
@@ -106,11 +108,28 @@ def geocode_queries(facilities: DataFrame, matched_name_col: str | None = None)
         parts += [q(m), q(F.when(ms != "", ms))]
     parts += [q(F.col("facility_name")), q(s),
               F.when(s.isNotNull(), F.concat_ws(", ", s, F.lit("Australia")))]
-    arr = F.array_distinct(F.array_compact(F.array(*parts)))
-    out = facilities.select("facility_name", "state", F.posexplode(arr).alias("pos", "query"))
+    return F.array_distinct(F.array_compact(F.array(*parts)))
+
+
+def geocode_queries(facilities: DataFrame, matched_name_col: str | None = None) -> DataFrame:
+    """Ordered, distinct address queries per facility: (facility_name, state, query_rank, query).
+
+    Candidates: '<name>, <state>, Australia', '<scrubbed>, <state>, Australia',
+    '<scrubbed>, Australia'; an optional matched station name adds its own two
+    queries first.  Empty scrubs are skipped and repeats keep their first slot.
+    """
+    out = facilities.select("facility_name", "state", F.posexplode(_address_queries(matched_name_col)).alias("pos", "query"))
     return out.select("facility_name", "state", (F.col("pos") + 1).cast("int").alias("query_rank"), "query")
 
 
+def with_station_queries(located: DataFrame, facilities: DataFrame) -> DataFrame:
+    """located with each facility's station_name and the text of the query that found it."""
+    names = facilities.select(F.col("facility_name").alias("_name"), F.col("state").alias("_state"), "station_name")
+    same = (F.col("facility_name") == F.col("_name")) & F.col("state").eqNullSafe(F.col("_state"))
+    return located.join(names, same).drop("_name", "_state").withColumn(
+        "resolved_query", F.get(_address_queries("station_name"), F.col("resolved_query_rank") - 1))
+
+
 def geocode_resolve(facilities: DataFrame, queries: DataFrame, decoded: DataFrame) -> DataFrame:
     """First hit per facility by (query_rank, provider order); misses keep null columns."""
     hits = decoded.filter(F.col("hit")).select("query", "provider", "latitude", "longitude",

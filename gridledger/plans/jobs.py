@@ -142,19 +142,27 @@ def load_workbook_reports(spark: SparkSession, tables_path: str, out: Outputs, v
 
 
 def geocode_facilities(spark: SparkSession, tables_path: str, out: Outputs,
-                       response_tables: tuple[str, ...] = ("geocode_responses",), verbose: bool = True) -> DataFrame:
+                       response_tables: tuple[str, ...] = ("geocode_responses",), verbose: bool = True,
+                       by_station_name: bool = False) -> DataFrame:
     """Attach coordinates to consolidated rows, report misses, publish the geocoded namespace.
 
     The responses of all ``response_tables`` count alike.  Returns each facility's
-    coordinates and how far its search went.
+    coordinates and how far its search went.  With by_station_name a facility's
+    matched station name is tried before its own, and the query and provider
+    pairs that lack a response are written to geocode_queries_to_fetch.
     """
     db, root = out.curated_db, out.root
     consolidated = spark.table(f"{db}.consolidated_facility_year")
     stored = FacilityData(spark, read_tables(spark, tables_path, response_tables))
     responses = reduce(DataFrame.unionByName, map(stored.table, response_tables))
-    queries = geocode.geocode_queries(geocode.distinct_facilities(consolidated))
-    resolved = sinks.write_table(geocode.locate_facilities(queries, geocode.decode_responses(responses)),
-                                 db, "facility_coordinates", root)
+    facilities = (geocode.facilities_with_stations if by_station_name else geocode.distinct_facilities)(consolidated)
+    queries = geocode.geocode_queries(facilities, "station_name" if by_station_name else None)
+    located = geocode.locate_facilities(queries, geocode.decode_responses(responses))
+    if by_station_name:
+        located = geocode.with_station_queries(located, facilities)
+    resolved = sinks.write_table(located, db, "facility_coordinates", root)
+    if by_station_name:
+        sinks.write_table(geocode.queries_to_fetch(queries, resolved, responses), db, "geocode_queries_to_fetch", root)
     geocoded = sinks.write_table(geocode.attach_coordinates(consolidated, resolved), db, "facility_geocoded", root)
     miss = geocode.geocode_miss_report(resolved).collect()[0]
     recon = geocode.join_reconciliation(consolidated, geocoded).collect()[0]

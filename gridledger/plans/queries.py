@@ -350,6 +350,15 @@ def geocode_facilities(spark: SparkSession, path: str) -> DataFrame:
     return jobs.geocode_facilities(spark, path, out, ("geocode_responses", "geocode_backfill"))
 
 
+def geocode_by_station_name(spark: SparkSession, path: str) -> DataFrame:
+    """Locate every facility by its matched station's name first, then by its own."""
+    out = jobs.Outputs.for_session(spark, "by_station")
+    jobs.clean_and_integrate(spark, path, out)
+    found = jobs.geocode_facilities(spark, path, out, ("geocode_responses", "geocode_backfill"), by_station_name=True)
+    return found.select("facility_name", "state", "station_name", "latitude", "longitude", "resolved_query", "resolved_query_rank",
+                        "resolved_provider")
+
+
 def run_year_range(spark: SparkSession, path: str) -> DataFrame:
     """Run the three jobs over the periods 2017-18 to 2020-21; returns each table's rows and years."""
     return jobs.run_years(spark, path, jobs.Outputs.for_session(spark, "years_2017_2021"), 2017, 2021)
