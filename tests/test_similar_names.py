@@ -65,3 +65,16 @@ def test_review_scores(spark, data_dir, tmp_path):
         F.when(F.col("verdict") == "same", 1.0).when(F.col("verdict") == "different", 0.0).alias("label"), F.col("same_site_probability").alias("score"))
     errors = S.review_errors(later)
     assert errors["ranked_right"] >= 0.92 and errors["mean_error"] <= 0.05
+
+
+def test_only_the_best_owners_leave_a_block(spark):
+    # made-up names: one owner has two, one has no code, and all but one are equally similar
+    names = spark.createDataFrame([("NSW", "alder hill"), ("VIC", "zzz")], "state string, core string")
+    stations = spark.createDataFrame(
+        [("NSW", "alder hill", "S9"), ("NSW", "alder", "S9")] + [("NSW", "alder hil", f"S{i}") for i in range(1, 9)]
+        + [("NSW", "alder hil", None), ("VIC", "brook", "S1")], "state string, core string, owner string")
+    got = similar_names.most_similar(names, stations, ["state"], best=3).collect()
+    less = _similarity("alder hill", "alder hil")
+    assert {(r.state, r.core, r.owner, r.similarity) for r in got} == {
+        ("NSW", "alder hill", "S9", 1.0), ("NSW", "alder hill", None, less), ("NSW", "alder hill", "S1", less)}
+    assert len(got) == 3
