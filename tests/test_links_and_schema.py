@@ -88,3 +88,7 @@ def test_star_schema(data):
     assert dashboard["NSW", "2019-20"] == (5, 3, 1900.0, 19.0) and dashboard["VIC", "2019-20"] == (2, 2, 900.0, 7002.0)
     shown = {(r.facility_name, r.reporting_period): (r.latitude, r.matched_is_renewable_power_station) for r in data.emissions_map.collect()}
     assert shown["Alpha Solar FARM", "2019-20"] == (-33.5, True) and shown["Delta Farm", "2019-20"] == (None, False) and len(shown) == 8
+
+
+def test_the_register_is_cleaned_once(data):
+    assert data.stations.inputFiles()  # a written copy, which every matching tier reads
