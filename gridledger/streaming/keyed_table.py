@@ -4,7 +4,8 @@ Streaming jobs upsert into these tables from ``foreachBatch``: a micro-batch
 names the buckets its keys fall in, the job merges the stored rows of only
 those buckets with the batch, and dynamic partition overwrite replaces just
 those bucket folders.  The merge is a pure function of (stored rows, batch),
-so replaying a micro-batch after a failure writes the same result.
+so replaying a micro-batch after a failure writes the same result.  A table of few,
+large keys gives each key a folder of its own, so its neighbours stay as they are.
 
 Every replaced bucket also gets one placeholder row, so a bucket whose rows
 all went away is still overwritten; readers drop placeholders.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridledger.session import scratch_path
+from gridledger.session import Scratch
 
 BUCKET = "_bucket"
 PLACEHOLDER = "_placeholder"
@@ -28,15 +29,16 @@ PLACEHOLDER = "_placeholder"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Table at ``path`` keyed by ``keys``, split into ``buckets`` hash buckets."""
+    """Table at ``path`` keyed by ``keys``, split into ``buckets`` hash buckets; None gives every key its own."""
 
     path: str
     keys: tuple[str, ...]
     schema: StructType
-    buckets: int = 256
+    buckets: int | None = 256
 
     def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        key = F.xxhash64(*[F.col(k) for k in self.keys])
+        return key if self.buckets is None else F.pmod(key, F.lit(self.buckets)).cast("int")
 
     def _stored(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -60,24 +62,32 @@ class KeyedTable:
                 .select(*self.schema.fieldNames()))
 
     def touched(self, rows: DataFrame) -> list[int]:
-        """Bucket numbers of the rows' keys (at most ``buckets`` integers)."""
+        """Bucket numbers of the rows' keys (at most ``buckets`` integers, or one a key)."""
         return sorted(r[0] for r in rows.select(self.bucket_of()).distinct().collect())
 
-    def replace_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
-        """Make the given buckets hold exactly ``rows`` (whose keys must fall in them)."""
-        spark = rows.sparkSession
+    def _with_marks(self, rows: DataFrame, buckets: list[int]) -> DataFrame:
         body = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of()).withColumn(
             PLACEHOLDER, F.lit(False))
-        marks = spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int").select(
+        marks = rows.sparkSession.createDataFrame([(b,) for b in buckets], f"{BUCKET} {'long' if self.buckets is None else 'int'}").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
             F.col(BUCKET), F.lit(True).alias(PLACEHOLDER))
-        # Stage first: the new bucket contents are computed from the same folders they replace.
-        staged_path = scratch_path(spark, "bucket-stage")
-        body.unionByName(marks).write.parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        (staged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        return body.unionByName(marks)
+
+    def _overwrite(self, marked: DataFrame) -> None:
+        (marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
 
+    def write_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
+        """replace_buckets for rows that are not read from this table: they are written once, by the tasks that have them."""
+        self._overwrite(self._with_marks(rows, buckets))
+
+    def replace_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Make the given buckets hold exactly ``rows`` (whose keys must fall in them)."""
+        # Stage first: the new bucket contents are computed from the same folders they replace.
+        staged = Scratch(self._with_marks(rows, buckets), "bucket-stage")
+        self._overwrite(staged.rows.repartition(BUCKET))
+        staged.drop()
+
     def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
         """Replace the batch's buckets with ``merge(stored rows of those buckets ∪ batch)``."""
         buckets = self.touched(batch)

@@ -1,9 +1,9 @@
 """Keep the curated report table and the state-by-period rollup current from a
 stream of report file deliveries.
 
-A delivery is every line of one file with one ``received_at``.  Three bucketed
-tables are kept, all keyed (or bucketed) by source_file so one micro-batch
-only rewrites the buckets of the files it touches:
+A delivery is every line of one file with one ``received_at``.  Three tables are
+kept.  The first two have a folder for each source_file, so a micro-batch only
+writes the files of which it brings the latest delivery:
 
 * ``deliveries`` — the raw lines of each file's latest delivery.  A later
   delivery replaces all earlier lines of its file, an older delivery arriving
@@ -33,6 +33,7 @@ from pyspark.sql.types import (
 
 from gridledger import vocab
 from gridledger.operators import cleaning, panel
+from gridledger.session import Scratch
 from gridledger.streaming.keyed_table import KeyedTable
 
 DELIVERY_SCHEMA = StructType([
@@ -63,19 +64,19 @@ def _rollup_schema() -> StructType:
 
 @dataclass(frozen=True)
 class ReportTables:
-    """Where the stream keeps its three tables (folders under ``root``)."""
+    """Where the stream keeps its three tables (folders under ``root``); the rollup is split into ``buckets``."""
 
     root: str
     buckets: int = 256
 
     @property
     def deliveries(self) -> KeyedTable:
-        return KeyedTable(f"{self.root}/deliveries", ("source_file",), DELIVERY_SCHEMA, self.buckets)
+        return KeyedTable(f"{self.root}/deliveries", ("source_file",), DELIVERY_SCHEMA, None)
 
     @property
     def reports(self) -> KeyedTable:
-        # Bucketed by source_file alone, like the deliveries, so a file's lines share one bucket.
-        return KeyedTable(f"{self.root}/reports", ("source_file",), REPORT_SCHEMA, self.buckets)
+        # Split by source_file alone, like the deliveries, so a file's lines share one folder.
+        return KeyedTable(f"{self.root}/reports", ("source_file",), REPORT_SCHEMA, None)
 
     @property
     def rollup(self) -> KeyedTable:
@@ -85,16 +86,30 @@ class ReportTables:
         return f"{self.root}/_pending_groups/batch={batch_id}"
 
 
-def latest_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines of each file's latest delivery."""
-    latest = lines.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
-    return lines.join(latest, ["source_file", "received_at"], "left_semi").dropDuplicates(
-        ["source_file", "row_no", "cells", "received_at"])
+def current_deliveries(deliveries: KeyedTable, lines: DataFrame) -> DataFrame:
+    """(source_file, received_at, stored) of each file whose latest delivery is among ``lines``.
+
+    stored tells that lines of this very delivery are in the table already.
+    """
+    latest = F.max("received_at")
+    arrived = lines.groupBy("source_file").agg(latest.alias("received_at"))
+    kept = deliveries.read_buckets(lines.sparkSession, deliveries.touched(arrived)).groupBy("source_file").agg(latest.alias("kept_at"))
+    known = arrived.join(kept, "source_file", "left").filter(F.col("kept_at").isNull() | (F.col("received_at") >= F.col("kept_at")))
+    return known.select("source_file", "received_at", F.col("kept_at").isNotNull() & (F.col("received_at") == F.col("kept_at"))).toDF(
+        "source_file", "received_at", "stored")
+
+
+def delivered_lines(deliveries: KeyedTable, lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Every line, once, of the deliveries ``current``: those in ``lines`` and those that came before."""
+    begun = deliveries.touched(current.filter("stored"))
+    if begun:
+        lines = lines.unionByName(deliveries.read_buckets(lines.sparkSession, begun))
+    return lines.join(current, ["source_file", "received_at"], "left_semi").dropDuplicates(["source_file", "row_no"])
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Cleaned, header-validated report rows of delivered lines, keyed by (source_file, row_no)."""
-    cleaned = cleaning.clean_facility_reports(lines, with_row_id=False)
+    """Cleaned, header-validated report rows of delivered lines without copies, keyed by (source_file, row_no)."""
+    cleaned = cleaning.clean_facility_reports(lines, with_row_id=False, copies=False)
     return cleaned.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA.fields])
 
 
@@ -110,28 +125,32 @@ def apply_batch(tables: ReportTables, batch: DataFrame, batch_id: int, with_roll
     spark = batch.sparkSession
     lines = batch.select(*[F.col(f.name).cast(f.dataType) for f in DELIVERY_SCHEMA.fields])
     deliveries = tables.deliveries
-    buckets = deliveries.touched(lines)
+    current = Scratch(current_deliveries(deliveries, lines), "current-deliveries")  # one row a file
+    buckets = deliveries.touched(current.rows)
     if not buckets:
+        current.drop()
         return
-    stored = deliveries.read_buckets(spark, buckets)
-    new_lines = latest_lines(stored.unionByName(lines))
-    new_reports = clean_lines(new_lines)
+    new_lines = Scratch(delivered_lines(deliveries, lines, current.rows), "delivered-lines")
+    new_reports = clean_lines(new_lines.rows)
 
     if with_rollup:
+        staged = Scratch(new_reports, "delivered-reports")
         old_reports = tables.reports.read_buckets(spark, buckets)
-        groups = old_reports.select(*ROLLUP_KEYS).unionByName(new_reports.select(*ROLLUP_KEYS)).distinct()
+        groups = old_reports.select(*ROLLUP_KEYS).unionByName(staged.rows.select(*ROLLUP_KEYS)).distinct()
         pending = tables.pending_groups(batch_id)
         earlier = _read_or_none(spark, pending)  # groups recorded by an interrupted run of this batch
-        if earlier is not None:
-            groups = groups.unionByName(earlier).distinct()
+        if earlier is not None:  # taken out of the folder before it is written again; states times periods are few
+            groups = spark.createDataFrame(groups.unionByName(earlier).distinct().collect(), groups.schema)
         groups.write.mode("overwrite").parquet(pending)
         groups = spark.read.parquet(pending)
-
-    tables.reports.replace_buckets(new_reports, buckets)
-
-    if with_rollup:
+        tables.reports.write_buckets(staged.rows, buckets)
         update_rollup(tables, groups)
-    deliveries.replace_buckets(new_lines, buckets)
+        staged.drop()
+    else:
+        tables.reports.write_buckets(new_reports, buckets)
+    deliveries.write_buckets(new_lines.rows, buckets)
+    new_lines.drop()
+    current.drop()
 
 
 def update_rollup(tables: ReportTables, groups: DataFrame) -> None:

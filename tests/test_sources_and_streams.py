@@ -93,6 +93,26 @@ def test_redelivery_replaces_and_late_delivery_is_ignored(spark, tmp_path):
     assert rollup == {("NSW", "2019-20"): 12.0}
 
 
+def test_batch_writes_only_files_whose_latest_delivery_it_brings(spark, tmp_path):
+    tables = reports.ReportTables(str(tmp_path / "tables"), buckets=1)
+    t0, t1 = dt.datetime(2023, 12, 1), dt.datetime(2024, 1, 1)
+    a, b = "nger_electricity_2019-20_made_up.csv", "nger_electricity_2020-21_made_up.csv"
+
+    def files():
+        return {p for kind in ("deliveries", "reports") for p in (tmp_path / "tables" / kind).rglob("part-*")}
+
+    reports.apply_batch(tables, _lines(spark, [(a, 0, HEAD, t1), (a, 1, ["A", "NSW", "E", "10"], t1)]), 0)
+    first = files()
+    reports.apply_batch(tables, _lines(spark, [(b, 0, HEAD, t1), (b, 1, ["B", "VIC", "E", "5"], t1), (a, 0, HEAD, t0)]), 1)
+    second = files()
+    assert first and first < second
+    # the rest of a delivery that began in an earlier batch, without its header
+    reports.apply_batch(tables, _lines(spark, [(b, 2, ["C", "VIC", "E", "7"], t1)]), 2)
+    assert first < files()
+    assert sorted(r["facility_name"] for r in reports.read_reports(spark, tables).collect()) == ["A", "B", "C"]
+    assert {r["state"]: r["total_emissions_t_co2_e"] for r in reports.read_rollup(spark, tables).collect()} == {"NSW": 10.0, "VIC": 12.0}
+
+
 def test_delivery_without_state_header_gives_no_rows(spark, tmp_path):
     tables = reports.ReportTables(str(tmp_path / "tables"), buckets=4)
     t1 = dt.datetime(2024, 1, 1)
