@@ -21,3 +21,9 @@ def test_matching_keeps_only_the_report_columns_it_reads(spark, tables, kept):
     queries.cascade_match(spark, tables)
     assert kept["reports"] == ["nger_row_id", "state", "facility_name_key", "facility_name_canonical", "facility_name_core",
                                "primary_fuel_family"]
+
+
+@pytest.mark.parametrize("name", ["facility_geocoded"])
+def test_a_consolidated_table_read_once_is_not_written(spark, tables, kept, name):
+    getattr(queries, name)(spark, tables)
+    assert "reports" in kept and "consolidated" not in kept
