@@ -23,7 +23,7 @@ def test_matching_keeps_only_the_report_columns_it_reads(spark, tables, kept):
                                "primary_fuel_family"]
 
 
-@pytest.mark.parametrize("name", ["facility_geocoded", "vw_facility_emissions_map", "top_emitters"])
+@pytest.mark.parametrize("name", ["facility_geocoded", "vw_facility_emissions_map", "top_emitters", "nearby_facility_pairs"])
 def test_a_consolidated_table_read_once_is_not_written(spark, tables, kept, name):
     getattr(queries, name)(spark, tables)
     assert "reports" in kept and "consolidated" not in kept
