@@ -12,8 +12,13 @@ from gridledger.plans import data, queries
 def kept(monkeypatch) -> dict[str, list[str]]:
     """Columns of each table that a plan would write in between, by name; nothing is written or run."""
     found = {}
+
+    def keep(df, name):
+        found[name] = df.columns
+        return df.sparkSession.createDataFrame([], df.schema)
+
     for module in (cleaning, keys, data, queries):
-        monkeypatch.setattr(module, "materialize", lambda df, name: found.update({name: df.columns}) or df.sparkSession.createDataFrame([], df.schema))
+        monkeypatch.setattr(module, "materialize", keep)
     return found
 
 
